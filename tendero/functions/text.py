@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,17 @@ _EDGE_WS = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
 TRUE_TEXTS = ("true", "t", "1")
 
 
+_PY_EDGE_WS = re.compile(
+    "^[\t\n\x0b\x0c\r \u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]+"
+    "|[\t\n\x0b\x0c\r \u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]+$"
+)
+
+
+def strip_text(value: str | None) -> str:
+    """Python twin of ``strip_ws`` for parameters typed by a user."""
+    return "" if value is None else _PY_EDGE_WS.sub("", value)
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space of any kind (``trim`` keeps tabs)."""
     return F.regexp_replace(c, _EDGE_WS, "")
