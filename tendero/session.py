@@ -35,6 +35,7 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     for key, value in (extra or {}).items():
@@ -92,3 +93,13 @@ def strip_scheme(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path) if path.startswith("/") else path
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    Used where a result feeds several later steps or an iterative loop: the plan above it
+    is computed once, and a lost executor re-reads the checkpoint instead of recomputing.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
