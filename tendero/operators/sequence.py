@@ -13,7 +13,7 @@ The result equals the plain window, but no task sorts more than one bucket of on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_COL = "_bucket"
@@ -47,32 +47,52 @@ def running_totals(df: DataFrame, keys: list[str], order_cols: list[str], ts_col
 
     ``ts_col`` must be the first of ``order_cols``; buckets are taken from it.
     """
-    with_bucket = df.withColumn(BUCKET_COL, F.date_trunc(bucket, F.col(ts_col)))
+    return prefix_before(df, keys, order_cols, F.date_trunc(bucket, F.col(ts_col)),
+                         {out: ("sum", src) for out, src in values.items()})
+
+
+def prefix_before(df: DataFrame, keys: list[str], order_cols: list[str], bucket: Column,
+                  values: dict[str, tuple[str, str]]) -> DataFrame:
+    """Add, for each ``values`` entry ``out: (fn, src)`` with fn ``sum`` or ``max``, the
+    aggregate of ``src`` over the rows of the same key that come strictly earlier in
+    ``order_cols`` order.
+
+    ``bucket`` must not decrease along ``order_cols`` within a key. Rows are aggregated
+    per (key, bucket) first; earlier buckets contribute through a prefix over those
+    small aggregates and the current bucket through a window over its own rows only, so
+    a hot key is spread over many tasks.
+    """
+    agg = {"sum": F.sum, "max": F.max}
+    with_bucket = df.withColumn(BUCKET_COL, bucket)
     bucket_keys = [*keys, BUCKET_COL]
-    sums = with_bucket.groupBy(*bucket_keys).agg(
-        *[F.sum(src).alias(f"_b_{out}") for out, src in values.items()]
+    per_bucket = with_bucket.groupBy(*bucket_keys).agg(
+        *[agg[fn](src).alias(f"_b_{out}") for out, (fn, src) in values.items()]
     )
     w_prev_bucket = (
         Window.partitionBy(*keys).orderBy(BUCKET_COL)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = sums.select(
+    offsets = per_bucket.select(
         *bucket_keys,
-        *[F.sum(f"_b_{out}").over(w_prev_bucket).alias(f"_o_{out}") for out in values],
+        *[agg[fn](f"_b_{out}").over(w_prev_bucket).alias(f"_o_{out}")
+          for out, (fn, _) in values.items()],
     )
     w_prev_row = (
         Window.partitionBy(*bucket_keys).orderBy(*[F.col(c) for c in order_cols])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     local = with_bucket.select(
-        "*", *[F.sum(src).over(w_prev_row).alias(f"_l_{out}") for out, src in values.items()]
+        "*", *[agg[fn](src).over(w_prev_row).alias(f"_l_{out}")
+               for out, (fn, src) in values.items()]
     )
     joined = local.join(offsets, bucket_keys, "inner")
-    for out, src in values.items():
-        zero = F.lit(0).cast(df.schema[src].dataType)
-        joined = joined.withColumn(
-            out,
-            (F.coalesce(F.col(f"_o_{out}"), zero) + F.coalesce(F.col(f"_l_{out}"), zero)),
-        )
+    for out, (fn, src) in values.items():
+        o, loc = F.col(f"_o_{out}"), F.col(f"_l_{out}")
+        if fn == "sum":
+            zero = F.lit(0).cast(df.schema[src].dataType)
+            value = F.coalesce(o, zero) + F.coalesce(loc, zero)
+        else:
+            value = F.greatest(o, loc)
+        joined = joined.withColumn(out, value)
     drop = [BUCKET_COL] + [f"_o_{o}" for o in values] + [f"_l_{o}" for o in values]
     return joined.drop(*drop)

@@ -15,3 +15,26 @@ def insert_products(spark: SparkSession, root: str) -> DataFrame:
     result = masterdata.insert_products(s["products"], cleaned, s["categories"], s["brands"],
                                         s["providers"])
     return result["outcome"]
+
+
+def _edit_inputs(spark: SparkSession, root: str):
+    s = store(spark, root)
+    cleaned = cleaning.clean_products(s["product_changes"])
+    return s, cleaned
+
+
+def update_products(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every edit request (id set), applied in seq order."""
+    s, cleaned = _edit_inputs(spark, root)
+    result = masterdata.update_products(s["products"], cleaned, s["categories"], s["brands"],
+                                        s["providers"])
+    return result["outcome"]
+
+
+def product_master_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The product table after applying every change request in seq order."""
+    s, cleaned = _edit_inputs(spark, root)
+    result = masterdata.product_master_merge(s["products"], cleaned, s["categories"],
+                                             s["brands"], s["providers"])
+    return result["products"].select("id", "barcode", "name", "price", "stock", "active",
+                                     "updated_at")

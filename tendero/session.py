@@ -23,11 +23,13 @@ def build_session(
     shuffle_partitions: int = 8,
     app_name: str = "tendero",
     extra: dict[str, str] | None = None,
+    driver_memory: str = "8g",
 ) -> SparkSession:
     """A session with the settings the operators assume: UTC, ANSI, AQE on, UI off."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
