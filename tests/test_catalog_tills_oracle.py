@@ -30,6 +30,12 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, sf01, job, sql):
-    assert_same(job(spark, sf01), sf01, sql)
+def test_job_matches_sql(spark, folder, job, sql):
+    import os
+
+    from tests.conftest import data_root
+
+    root = os.path.join(data_root(), folder)
+    assert_same(job(spark, root), root, sql)

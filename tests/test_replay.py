@@ -9,9 +9,17 @@ from tendero.plans import tills as P
 from tests.replay import Shop, normalize
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    from tests.conftest import data_root
+    import os
+
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="module")
-def shop(sf01):
-    return Shop(sf01)
+def shop(folder):
+    return Shop(folder)
 
 
 @pytest.fixture(scope="module")
@@ -19,23 +27,23 @@ def scan_result(shop):
     return shop.scan_replay()
 
 
-def test_normalize_scans(spark, sf01, shop):
-    got = {r.id: r.barcode for r in P.normalize_scans(spark, sf01).collect()}
+def test_normalize_scans(spark, folder, shop):
+    got = {r.id: r.barcode for r in P.normalize_scans(spark, folder).collect()}
     want = {r["id"]: normalize(r["qr_text"])[1] for r in shop.scans}
     assert got.keys() == want.keys()
     diff = {k: (got[k], want[k]) for k in got if got[k] != want[k]}
     assert not diff, list(diff.items())[:10]
 
 
-def test_ingest_scan_requests_stripped(spark, sf01, shop):
-    got = {r.id: r.stripped for r in P.ingest_scan_requests(spark, sf01).collect()}
+def test_ingest_scan_requests_stripped(spark, folder, shop):
+    got = {r.id: r.stripped for r in P.ingest_scan_requests(spark, folder).collect()}
     want = {r["id"]: normalize(r["qr_text"])[0] for r in shop.scans}
     assert got == want
 
 
-def test_resolve_scans(spark, sf01, shop):
+def test_resolve_scans(spark, folder, shop):
     got = {r.id: (r.product_id, r.matched_by, r.reason)
-           for r in P.resolve_scans(spark, sf01).collect()}
+           for r in P.resolve_scans(spark, folder).collect()}
     want = {}
     for r in shop.scans:
         pid, how = shop.resolve(*normalize(r["qr_text"]))
@@ -43,22 +51,22 @@ def test_resolve_scans(spark, sf01, shop):
     assert got == want
 
 
-def test_scan_to_cart(spark, sf01, scan_result):
+def test_scan_to_cart(spark, folder, scan_result):
     carts, _, _ = scan_result
-    got = {(r.pos_id, r.product_id): r.qty for r in P.scan_to_cart(spark, sf01).collect()}
+    got = {(r.pos_id, r.product_id): r.qty for r in P.scan_to_cart(spark, folder).collect()}
     assert got == carts
 
 
-def test_scan_rejections(spark, sf01, scan_result):
+def test_scan_rejections(spark, folder, scan_result):
     _, rejected, _ = scan_result
-    got = {r.id: r.reason for r in P.scan_rejections(spark, sf01).collect()}
+    got = {r.id: r.reason for r in P.scan_rejections(spark, folder).collect()}
     assert got == rejected
 
 
-def test_admit_scans(spark, sf01, scan_result):
+def test_admit_scans(spark, folder, scan_result):
     _, _, numbered = scan_result
     got = {r.id: (r.pos_id, r.product_id, r.n, r.passed)
-           for r in P.admit_scans(spark, sf01).collect()}
+           for r in P.admit_scans(spark, folder).collect()}
     assert got == numbered
 
 
@@ -67,41 +75,41 @@ def checkout_result(shop, scan_result):
     return shop.checkout_replay(scan_result[0])
 
 
-def test_price_checkouts(spark, sf01, checkout_result):
+def test_price_checkouts(spark, folder, checkout_result):
     priced, _, _, _ = checkout_result
     got = {r.id: dict(line_count=r.line_count, subtotal=r.subtotal, discount=r.discount,
                       total=r.total, cash_received=r.cash_received, paid_amount=r.paid_amount,
                       change_due=r.change_due, short=r.short)
-           for r in X.price_checkouts(spark, sf01).collect()}
+           for r in X.price_checkouts(spark, folder).collect()}
     assert got.keys() == priced.keys()
     diff = {k: (got[k], priced[k]) for k in got if got[k] != priced[k]}
     assert not diff, list(diff.items())[:5]
 
 
-def test_validate_checkouts(spark, sf01, checkout_result):
+def test_validate_checkouts(spark, folder, checkout_result):
     _, validated, _, _ = checkout_result
-    got = {r.id: r.reason for r in X.validate_checkouts(spark, sf01).collect()}
+    got = {r.id: r.reason for r in X.validate_checkouts(spark, folder).collect()}
     assert got == validated
 
 
-def test_allocate_stock(spark, sf01, checkout_result):
+def test_allocate_stock(spark, folder, checkout_result):
     _, _, outcome, _ = checkout_result
-    got = {r.id: (r.accepted, r.reason, r.seq) for r in X.allocate_stock(spark, sf01).collect()}
+    got = {r.id: (r.accepted, r.reason, r.seq) for r in X.allocate_stock(spark, folder).collect()}
     diff = {k: (got.get(k), outcome[k]) for k in outcome if got.get(k) != outcome[k]}
     assert not diff, list(diff.items())[:10]
     assert got.keys() == outcome.keys()
 
 
-def test_remaining_stock(spark, sf01, checkout_result):
+def test_remaining_stock(spark, folder, checkout_result):
     _, _, _, remaining = checkout_result
-    got = {r.id: r.stock for r in X.remaining_stock(spark, sf01).collect()}
+    got = {r.id: r.stock for r in X.remaining_stock(spark, folder).collect()}
     assert got == remaining
 
 
-def test_clear_carts(spark, sf01, shop, scan_result, checkout_result):
+def test_clear_carts(spark, folder, shop, scan_result, checkout_result):
     carts = scan_result[0]
     _, _, outcome, _ = checkout_result
     done = {t["pos_id"] for t in shop.checkouts if outcome[t["id"]][0]}
     want = {k: v for k, v in carts.items() if k[0] not in done}
-    got = {(r.pos_id, r.product_id): r.qty for r in X.clear_carts(spark, sf01).collect()}
+    got = {(r.pos_id, r.product_id): r.qty for r in X.clear_carts(spark, folder).collect()}
     assert got == want
