@@ -40,3 +40,14 @@ def day_or_latest(tickets: DataFrame, as_of: dt.date | str | None, tz: str) -> d
 # DuckDB expression of the same default, for the reference SQL of the jobs.
 LATEST_DAY_SQL = "(SELECT CAST(max(created_at AT TIME ZONE 'UTC') AS DATE) FROM tickets)"
 LATEST_MONTH_SQL = "(SELECT strftime(max(created_at AT TIME ZONE 'UTC'), '%Y-%m') FROM tickets)"
+
+
+def write_tables(spark, name: str, tables: dict, out: str | None = None) -> str:
+    """Write each frame to ``<folder>/<table>`` (a fresh shared folder unless ``out``
+    is given) and return the folder. Existing tables under ``out`` are replaced."""
+    from tendero.session import fresh_folder
+
+    folder = (out or fresh_folder(spark, name)).rstrip("/")
+    for table, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{folder}/{table}")
+    return folder

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tendero.operators import inventory
-from tendero.plans.common import DEFAULT_TZ, LATEST_MONTH_SQL, latest_month, store
+from tendero.plans.common import DEFAULT_TZ, LATEST_MONTH_SQL, latest_month, store, write_tables
 
 
 def post_movements(spark: SparkSession, root: str) -> DataFrame:
@@ -26,13 +26,15 @@ GROUP BY t.id, t.created_by, t.created_at, t.invoice_no
 
 
 def purge_movements(spark: SparkSession, root: str, month: str | None = None,
-                    tz: str = DEFAULT_TZ) -> DataFrame:
+                    tz: str = DEFAULT_TZ, out: str | None = None) -> DataFrame:
     """Counts of journal entries and lines removed for one month (default: the month of
-    the newest ticket)."""
+    the newest ticket); writes the reduced journal and journal lines."""
     s = store(spark, root)
     movements, items = inventory.post_movements(s["tickets"], s["ticket_lines"])
     chosen = latest_month(s["tickets"], tz) if month is None else month
-    _, _, counts = inventory.purge_movements(movements, items, chosen, tz)
+    kept, kept_items, counts = inventory.purge_movements(movements, items, chosen, tz)
+    write_tables(spark, "purge-movements", {"movements": kept, "movement_items": kept_items},
+                 out)
     return counts
 
 

@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tendero.operators import cleaning, masterdata
-from tendero.plans.common import store
+from tendero.plans.common import store, write_tables
 
 
-def insert_products(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every create request (id null) of the product change table."""
+def insert_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Outcome of every create request (id null); writes the appended products table and
+    the rejected requests."""
     s = store(spark, root)
     cleaned = cleaning.clean_products(s["product_changes"])
     result = masterdata.insert_products(s["products"], cleaned, s["categories"], s["brands"],
                                         s["providers"])
-    return result["outcome"]
+    folder = write_tables(spark, "insert-products", {
+        "outcome": result["outcome"], "products": result["products"],
+        "rejected": result["rejected"]}, out)
+    return spark.read.parquet(f"{folder}/outcome")
 
 
 def _edit_inputs(spark: SparkSession, root: str):
@@ -23,18 +27,22 @@ def _edit_inputs(spark: SparkSession, root: str):
     return s, cleaned
 
 
-def update_products(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every edit request (id set), applied in seq order."""
+def update_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Outcome of every edit request (id set), applied in seq order; writes the updated
+    products table and the rejected requests."""
     s, cleaned = _edit_inputs(spark, root)
     result = masterdata.update_products(s["products"], cleaned, s["categories"], s["brands"],
                                         s["providers"])
-    return result["outcome"]
+    folder = write_tables(spark, "update-products", result, out)
+    return spark.read.parquet(f"{folder}/outcome")
 
 
-def product_master_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The product table after applying every change request in seq order."""
+def product_master_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The product table after applying every change request in seq order; writes the
+    merged table and the rejected requests."""
     s, cleaned = _edit_inputs(spark, root)
     result = masterdata.product_master_merge(s["products"], cleaned, s["categories"],
                                              s["brands"], s["providers"])
-    return result["products"].select("id", "barcode", "name", "price", "stock", "active",
-                                     "updated_at")
+    folder = write_tables(spark, "product-master-merge", result, out)
+    return spark.read.parquet(f"{folder}/products").select(
+        "id", "barcode", "name", "price", "stock", "active", "updated_at")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendero.operators import tickets as K
 from tendero.operators import tills as P
-from tendero.plans.common import DEFAULT_TZ, LATEST_DAY_SQL, day_or_latest, store
+from tendero.plans.common import DEFAULT_TZ, LATEST_DAY_SQL, day_or_latest, store, write_tables
 
 # Default viewer of the row-level access job: the staff member with id 2.
 DEFAULT_VIEWER = 2
@@ -62,10 +62,14 @@ def admit_scans(spark: SparkSession, root: str) -> DataFrame:
     return P.admit_scans(candidates, s["products"])
 
 
-def scan_to_cart(spark: SparkSession, root: str) -> DataFrame:
+def scan_to_cart(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replay every scan; write the cart table and the rejected scans, return the carts."""
     s = store(spark, root)
-    carts, _ = P.scan_to_cart(s["scan_requests"], s["pos_sessions"], s["staff"], s["products"])
-    return carts
+    carts, rejected = P.scan_to_cart(s["scan_requests"], s["pos_sessions"], s["staff"],
+                                     s["products"])
+    folder = write_tables(spark, "scan-to-cart", {"cart_items": carts, "rejected_scans": rejected},
+                          out)
+    return spark.read.parquet(f"{folder}/cart_items")
 
 
 def scan_rejections(spark: SparkSession, root: str) -> DataFrame:
