@@ -153,7 +153,9 @@ def test_invoice_numbers(spark, shop):
     assert got[0].invoice_no == "V-20240210-10000"
 
 
-def test_checkout_serial_outcomes(spark, shop):
+@pytest.mark.parametrize("plain_rows", [0, 1_000_000], ids=["bucketed", "plain"])
+def test_checkout_serial_outcomes(spark, shop, monkeypatch, plain_rows):
+    monkeypatch.setattr(checkout, "PLAIN_WINDOW_ROWS", plain_rows)
     # Eight tills, each owned by employee 2, each with its own made-up cart and tender.
     carts = spark.createDataFrame(
         [(101, 2, 1), (102, 1, 8), (102, 2, 2), (103, 1, 5), (104, 3, 3), (105, 4, 1),
