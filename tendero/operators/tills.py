@@ -24,6 +24,7 @@ from tendero.functions.scan import normalized_barcode, stripped_text
 from tendero.functions.text import strip_ws
 from tendero.operators import reports
 from tendero.operators.sequence import sequence_numbers
+from tendero.session import cut_lineage
 
 INVALID_SESSION = "invalid_session"
 NOT_OWNER = "not_owner"
@@ -206,7 +207,9 @@ def scan_to_cart(scans: DataFrame, sessions: DataFrame, staff: DataFrame,
     rejected: id, pos_id, product_id, reason for each scan that added nothing, with the
     first reason of ``invalid_session``, ``not_owner``, ``not_found``, ``no_stock``.
     """
-    judged = judged_scans(scans, sessions, staff, products)
+    # Both outputs read the judged scans; materialise them once in the shared checkpoint
+    # folder instead of normalising every scan twice.
+    judged = cut_lineage(judged_scans(scans, sessions, staff, products))
     candidates = judged.filter(F.col("reason").isNull()).select("id", "ts", "pos_id", "product_id")
     carts = _capped_counts(candidates, products)
     early = judged.filter(F.col("reason").isNotNull()).select(
