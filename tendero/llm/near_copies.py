@@ -9,8 +9,9 @@ with a probability of 4 in a million.
 Texts are compared by the share of common shingles (at least 0.8), and an alignment within a band
 around the diagonal must find at least half of them in the same order. Exact copies are one text
 from the start. Comparing all texts that share a value would take the square of a group's size.
-Instead each is compared with two of them, and this is repeated with other ones, across the groups
-found so far, until a turn finds no further link.
+Instead each is first compared with the one in the middle. Then some texts of each group found so
+far are compared with some of the others' at every value, with new ones each turn, until a turn
+finds no further link. Groups that have met at a value are done there, so the tables shrink.
 
 Texts without a word, null ones included, are copies of each other only if they are equal; null
 counts as empty. Texts under five words are one shingle. Repeated rows are copies. Other columns
@@ -39,6 +40,8 @@ SKETCHES = 24
 SKETCH_SHINGLES = 4
 #: Share of the longer text by which the alignment may leave the diagonal.
 BAND = 0.25
+#: Texts that a group sends to each comparison with another.
+DRAWS = 4
 KEPT_WORDS = 300_000
 
 _WORD = re.compile(r"\w+")
@@ -138,23 +141,24 @@ def _sketches(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(rows, "value long, node binary, n int")
 
 
-def _near_size(a: str, b: str) -> Column:
+def _near_size(a: Column, b: Column) -> Column:
     return F.least(a, b) >= SIMILARITY * F.greatest(a, b)
 
 
 def _verified(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose texts are alike; ``known`` has ``node, shingles``."""
+    """Links between the groups of those pairs whose texts are alike; ``known`` has ``node, shingles``."""
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             same = [
                 alike(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) for x, y in zip(batch["x"], batch["y"])
             ]
-            yield batch.loc[np.array(same, bool), ["a", "b"]]
+            yield batch.loc[np.array(same, bool), ["a_root", "b_root"]].set_axis(["a", "b"], axis=1)
 
     left = known.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = known.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInPandas(check, "a binary, b binary")
+    both = pairs.join(left, "a").join(right, "b").select("a_root", "b_root", "x", "y")
+    return both.mapInPandas(check, "a binary, b binary").distinct()
 
 
 def near_links(docs: DataFrame) -> DataFrame:
@@ -177,47 +181,62 @@ def near_links(docs: DataFrame) -> DataFrame:
         .mapInPandas(cut, "node binary, shingles binary")
     )
     known = stored(known, "shingles")
-    links, tested, groups, turn = None, None, None, 0
-    while True:
-        pairs = _partners(members, links, groups, turn)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "near-pairs")
+    members = members.withColumn("root", F.col("node"))
+    tested, turn = stored(_with_middle(members), "near-pairs"), 0
+    links = new = stored(_verified(tested, known), "near-links")
+    while not new.isEmpty():
+        joined = components(new).select(F.col("node").alias("root"), F.col("root").alias("later"))
+        members = members.join(joined, "root", "left").withColumn("root", F.coalesce("later", "root")).drop("later")
+        apart = members.groupBy("value").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+        members = stored(members.join(apart.where("least != most").select("value"), "value"), "members")
+        pairs = stored(_between_groups(members, turn).join(tested, ["a", "b"], "left_anti"), "near-pairs")
         new = stored(_verified(pairs, known), "near-links")
-        if links is not None and new.isEmpty():
-            return links
-        links = new if links is None else links.unionByName(new)
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        groups, turn = components(links), turn + 1
+        links, tested, turn = links.unionByName(new), tested.unionByName(pairs), turn + 1
+    return links
 
 
-def _partners(members: DataFrame, links: DataFrame | None, groups: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs ``a, b`` to compare next: at every value, its texts with two of them.
+def _pairs(rows: DataFrame) -> DataFrame:
+    """Distinct pairs of the texts ``p`` and ``q`` that may be alike by their lengths."""
+    return (
+        rows.where((F.col("p.root") != F.col("q.root")) & _near_size(F.col("p.n"), F.col("q.n")))
+        .select(F.least("p", "q").alias("p"), F.greatest("p", "q").alias("q"))
+        .select(
+            F.col("p.node").alias("a"), F.col("q.node").alias("b"),
+            F.col("p.root").alias("a_root"), F.col("q.root").alias("b_root"),
+        )
+        .distinct()
+    )
 
-    One is drawn anew each turn. The other has the most links so far: it lies in the middle of its
-    group, where an outlying text is most likely to be near. Texts of one group aren't compared.
+
+def _with_middle(members: DataFrame) -> DataFrame:
+    """At every value, each text with the one in the middle of them.
+
+    What others were copied from shares most of its values, and with most texts; a copy has
+    values of its own wherever it was edited.
     """
-    draw = F.xxhash64("node", "value", F.lit(turn))
-    if links is None:
-        placed = members.withColumn("root", F.col("node")).withColumn("degree", F.lit(0).cast("long"))
-    else:
-        ends = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node")))
-        known = groups.join(ends.groupBy("node").agg(F.count("*").alias("degree")), "node")
-        placed = members.join(known, "node", "left").select(
-            "value", "node", "n", F.coalesce("root", "node").alias("root"), F.coalesce("degree", F.lit(0)).alias("degree")
-        )
+    sizes = members.groupBy("value").agg(F.log(F.count("*")).alias("size"))
+    weights = members.join(sizes, "value").groupBy("node").agg(F.round(F.sum("size"), 6).alias("weight"))
     one = F.struct("node", "n", "root")
-    chosen = placed.groupBy("value").agg(
-        F.max_by(one, draw).alias("drawn"), F.max_by(one, F.struct("degree", draw)).alias("middle"),
-        F.min("root").alias("least"), F.max("root").alias("most"),
-    )
-    chosen = chosen.where("least != most").select("value", F.explode(F.array_distinct(F.array("drawn", "middle"))).alias("p"))
-    return (
-        placed.join(chosen, "value")
-        .where((F.col("root") != F.col("p.root")) & _near_size("n", "p.n"))
-        .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b"))
-        .distinct()
+    middle = members.join(weights, "node").groupBy("value").agg(F.max_by(one, F.struct("weight", "node")).alias("q"))
+    return _pairs(members.select("value", one.alias("p")).join(middle, "value"))
+
+
+def _between_groups(members: DataFrame, turn: int) -> DataFrame:
+    """At every value, some texts of each group with some of the largest one and of a drawn one.
+
+    Other texts are drawn each turn. A group sends ``DRAWS`` texts however large it is.
+    """
+    one = F.struct("node", "n", "root")
+    draws = [F.max_by(one, F.xxhash64("node", "value", F.lit(turn * DRAWS + i))) for i in range(DRAWS)]
+    groups = members.groupBy("value", "root").agg(F.count("*").alias("size"), F.array(*draws).alias("texts"))
+    partners = groups.groupBy("value").agg(
+        F.max_by("texts", F.struct("size", "root")).alias("largest"),
+        F.max_by("texts", F.xxhash64("root", F.lit(turn))).alias("drawn"),
+    )
+    together = groups.join(partners, "value").select(
+        F.explode(F.concat(F.arrays_zip("texts", F.col("largest").alias("other")), F.arrays_zip("texts", F.col("drawn").alias("other")))).alias("x")
     )
+    return _pairs(together.select(F.col("x.texts").alias("p"), F.col("x.other").alias("q")))
 
 
 def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
