@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +38,13 @@ def bounded_sample(rows: DataFrame, key: str, size: int, seed: int = 7) -> DataF
     share = min(1.0, 0.9 * size / total)
     place = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1_000_000))
     return rows.where(place < F.lit(int(share * 1_000_000) + 1)).limit(size)
+
+
+def with_other_columns(docs: DataFrame, used: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` on ``docs``, returned with the columns of ``docs``.
+
+    Columns that aren't ``used`` get plain names meanwhile, so none clashes with a name in ``work``.
+    """
+    names = {c: f"other_{i}" for i, c in enumerate(docs.columns) if c not in used}
+    renamed = docs.select(*used, *[F.col(f"`{c}`").alias(name) for c, name in names.items()])
+    return work(renamed).select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns])

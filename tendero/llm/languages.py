@@ -168,7 +168,7 @@ def language_report(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(
                 {"doc_id": batch["doc_id"].astype("Int64"), "held_out": batch["held_out"],
                  "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]}
-            )
+            )
 
     rows = docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), "text")
     return rows.mapInPandas(identify, "doc_id long, held_out boolean, lang_pred string, score double")

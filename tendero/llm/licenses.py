@@ -93,7 +93,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least_s
             )
             for row in known
         ]
-    )
+    )
     every = longs(sorted({x for row in known for x in row.s}))
     own = F.col("shingles")
 
@@ -103,13 +103,13 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least_s
         parts = F.transform(starts, lambda i: F.struct(i.alias("i"), F.slice(own, i, t["width"]).alias("s")))
         near = F.filter(parts, lambda w: F.arrays_overlap(w["s"], t["s"]))
         banded = F.filter(near, lambda w: F.exists(
-            F.zip_with(_bands(w["s"], bands), t["b"], lambda a, b: a == b), lambda same: same))
+            F.zip_with(_bands(w["s"], bands), t["b"], lambda a, b: a == b), lambda same: same))
         found = F.transform(
             banded,
             lambda w: F.struct(
                 t["name"].alias("name"), (w["i"] - 1).alias("word"),
                 (F.size(F.array_intersect(t["s"], w["s"])) / F.size(F.array_distinct(t["s"]))).alias("share"),
-            ),
+            ),
         )
         return F.filter(found, lambda m: m["share"] >= least_share)
 
@@ -120,4 +120,4 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least_s
                 .otherwise(none).alias("matches"))
         .select("doc_id", F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["name"]))).alias("names"), "matches")
         .select("doc_id", F.array_join("names", ",").alias("licenses"), F.size("names").alias("n_licenses"), "matches")
-    )
+    )

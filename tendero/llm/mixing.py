@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tendero.llm.common import stored
+from tendero.llm.common import stored, with_other_columns
 
 #: Weights of the sources in order of their names, repeated as often as needed.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -186,13 +186,16 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int =
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 11) -> DataFrame:
     """The mix itself: each document as often as it is taken, shard by shard in random order."""
-    return (
-        plan_mix(docs, weights, seed)
-        .withColumn("mix_shard", F.explode("mix_shards"))
-        .repartition("mix_shard")
-        .sortWithinPartitions("mix_shard", F.xxhash64("mix_unit", F.lit(seed + 1)))
-        .select(*docs.columns)
-    )
+
+    def drawn(rows: DataFrame) -> DataFrame:
+        return (
+            plan_mix(rows, weights, seed)
+            .withColumn("mix_shard", F.explode("mix_shards"))
+            .repartition("mix_shard")
+            .sortWithinPartitions("mix_shard", F.xxhash64("mix_unit", F.lit(seed + 1)))
+        )
+
+    return with_other_columns(docs, ["doc_id", "text", "source"], drawn)
 
 
 def mix_report(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
@@ -200,4 +203,4 @@ def mix_report(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFra
     return plan_mix(docs.select("doc_id", "text", "source"), weights).select(
         "doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
         F.col("mix_target").alias("target"), (F.col("mix_size") * F.size("mix_shards")).alias("taken"),
-    )
+    )

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendero.llm.common import stored
+from tendero.llm.common import stored, with_other_columns
 from tendero.llm.components import components
 
 SHINGLE = 5
@@ -136,7 +136,7 @@ def _sketches(texts: DataFrame) -> DataFrame:
                 yield pd.DataFrame(
                     {"value": np.concatenate(values), "node": np.repeat(np.array(nodes, object), SKETCHES),
                      "n": np.repeat(counts, SKETCHES)}
-                )
+                )
 
     return texts.mapInPandas(rows, "value long, node binary, n int")
 
@@ -205,7 +205,7 @@ def _pairs(rows: DataFrame) -> DataFrame:
             F.col("p.root").alias("a_root"), F.col("q.root").alias("b_root"),
         )
         .distinct()
-    )
+    )
 
 
 def _with_middle(members: DataFrame) -> DataFrame:
@@ -264,10 +264,13 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of every group, the one with the smallest ``doc_id``; columns stay."""
     _, groups = _groups(docs)
     kept = groups.select(F.col("best.node").alias("near_node"), F.coalesce("best.doc_id", F.lit(-1)).alias("near_id"))
-    return (
-        docs.withColumn("near_node", _node(F.col("text")))
-        .withColumn("near_id", F.coalesce("doc_id", F.lit(-1)))
-        .join(kept, ["near_node", "near_id"], "left_semi")
-        .dropDuplicates(["near_node", "near_id"])
-        .select(*docs.columns)
-    )
+
+    def one_each(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("near_node", _node(F.col("text")))
+            .withColumn("near_id", F.coalesce("doc_id", F.lit(-1)))
+            .join(kept, ["near_node", "near_id"], "left_semi")
+            .dropDuplicates(["near_node", "near_id"])
+        )
+
+    return with_other_columns(docs, ["doc_id", "text"], one_each)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendero.llm.common import stored
+from tendero.llm.common import stored, with_other_columns
 
 _LOCAL = r"[A-Za-z0-9._%+-]"
 #: Forms of the kinds, in the order that settles equal starts. Each may start only where its run
@@ -59,7 +59,7 @@ def _spans(text: Column, form: str, kind: str, place: int) -> Column:
         span = F.struct(
             start.alias("start"), F.lit(place).alias("place"), end.alias("end"),
             F.lit(kind).alias("kind"), x["find"].alias("value"),
-        )
+        )
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
     # The gap behind the last find has no partner.
@@ -121,7 +121,7 @@ def telling_terms(found: DataFrame) -> DataFrame:
             ))).alias("term"),
         )
         .where((F.length("term") >= SHORTEST) & ~F.rlike("term", F.lit("^[0-9]+$")))
-    )
+    )
     pairs = near.distinct().groupBy("entity", "term").agg(F.count("*").alias("seen")).where(F.col("seen") >= SIGHTINGS)
     pairs = stored(pairs, "pii-pairs")
     terms = pairs.select("term").distinct()
@@ -204,17 +204,13 @@ def remove_personal_data(docs: DataFrame) -> DataFrame:
         return (
             F.when(x["start"] < done["at"], F.struct(F.greatest(done["at"], x["end"]).alias("at"), done["parts"].alias("parts")))
             .otherwise(F.struct(x["end"].alias("at"), F.concat(done["parts"], F.array(gap, sign)).alias("parts")))
-        )
+        )
 
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     clean = F.aggregate("pii_spans", begin, step, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    names = docs.columns
-    return (
-        find_personal_data(docs)
-        .withColumn("text", F.when(F.size("pii_spans") > 0, clean).otherwise(F.col("text")))
-        .select(*names)
-    )
+        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+    shown = F.when(F.size("pii_spans") > 0, clean).otherwise(F.col("text"))
+    return with_other_columns(docs, ["text"], lambda rows: find_personal_data(rows).withColumn("text", shown))
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:
@@ -230,4 +226,4 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
         F.sha2(spans_text(formal), 256).alias("base_sha256"),
         spans_text(spans).alias("spans"),
         number("term"),
-    )
+    )

@@ -72,7 +72,7 @@ def measure(docs: DataFrame) -> DataFrame:
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])).alias("windows"),
-    )
+    )
     # Only texts that repeat a window have their windows sorted; equal ones are then neighbours.
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     placed = F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -94,7 +94,7 @@ def measure(docs: DataFrame) -> DataFrame:
     return ordered.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines",
         F.when(own.isNotNull(), covered).otherwise(F.lit(0)).cast("long").alias("n_repeat_words"),
-    )
+    )
 
 
 def ledger(docs: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def ablation(entries: DataFrame) -> DataFrame:
                     F.lit(policy).alias("policy"), F.lit(rule).alias("rule"),
                     F.when(left.bitwiseAND(F.lit(bit)) != 0, F.col("n")).otherwise(0).alias("fail"),
                     F.when(left == bit, F.col("n")).otherwise(0).alias("fail_only_this"),
-                )
+                )
             )
     return (
         counts.select(F.explode(F.array(*parts)).alias("p"))
@@ -143,4 +143,4 @@ def quality_verdicts(docs: DataFrame, policy: str = "v2") -> DataFrame:
         (~passes("base")).alias("base_failed"),
         (passes("base") & passes(policy)).alias("kept"),
         "n_lines", "failed_rules",
-    )
+    )

@@ -105,7 +105,7 @@ def write_token_store(docs: DataFrame, spec: str, folder: str, end_id: int) -> N
                     "dictionary_hash": [name], "doc_ids": [list(doc_ids)], "n_tokens": [list(counts)],
                     "offsets": [list(offsets)], "data": [b"".join(data)],
                 }
-            )
+            )
 
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"], own.encode(batch["text"])):
@@ -163,7 +163,7 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: list[int] | None
                 keep = [
                     i for i, doc_id in enumerate(row.doc_ids)
                     if wanted is None or (not pd.isna(doc_id) and int(doc_id) in wanted)
-                ]
+                ]
                 for at in range(0, len(keep), 500):
                     some = keep[at : at + 500]
                     ids = [press.decompress(row.data[row.offsets[i] : ends[i]]) for i in some]

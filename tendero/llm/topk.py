@@ -90,7 +90,7 @@ def _kth_scores(block: _Block, vectors: DataFrame, k: int) -> np.ndarray:
             .where((F.col("upto") >= F.col("missing")) & (F.col("upto") - F.col("n") < F.col("missing")))
             .select("query", "bin", (F.col("upto") - F.col("n")).alias("over"))
             .collect()
-        )
+        )
         low, high = block.low.copy(), block.low.copy()
         for query, bin_, over in rows:
             low[query] = block.low[query] + bin_ * width[query]

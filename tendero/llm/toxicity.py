@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendero.llm.common import with_other_columns
 from tendero.llm.folds import fetched, held_out, learning_rows
 
 #: Labelled texts to learn from, at most.
@@ -170,11 +171,12 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return score_toxicity(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
-    )
+    )
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below the threshold, with their columns."""
-    scored = score_toxicity(docs.select("doc_id", "text", *[c for c in docs.columns if c not in ("doc_id", "text")]),
-                            learn_toxicity(docs, labels))
-    return scored.where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+    model = learn_toxicity(docs, labels)
+    return with_other_columns(
+        docs, ["doc_id", "text"], lambda rows: score_toxicity(rows, model).where(F.col("toxicity") < THRESHOLD)
+    )
