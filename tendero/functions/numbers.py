@@ -1,4 +1,4 @@
-"""Numeric parsing of entered text and exact line arithmetic."""
+"""Numeric parsing of entered text."""
 
 from __future__ import annotations
 
@@ -13,10 +13,6 @@ NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_RE = r"^[+-]?[0-9]+$"
 
 
-def is_number_text(c: Column) -> Column:
-    return strip_ws(c).rlike(NUMBER_RE)
-
-
 def to_decimal(c: Column, scale: int, precision: int = 12) -> tuple[Column, Column]:
     """Parse entered text as ``decimal(precision, scale)``.
 
@@ -48,13 +44,3 @@ def to_optional_id(c: Column) -> tuple[Column, Column]:
     value = F.when(~blank & s.rlike(INTEGER_RE), s.try_cast("bigint"))
     bad = ~blank & value.isNull()
     return value, F.coalesce(bad, F.lit(False))
-
-
-def line_amount(qty: Column, price: Column) -> Column:
-    """Quantity times unit price, exact: ``decimal(25,5)`` for the stored types."""
-    return qty * price
-
-
-def floor_zero(c: Column) -> Column:
-    """Clamp at zero (a null input stays null)."""
-    return F.when(c.isNull(), None).otherwise(F.greatest(c, F.lit(0)))

@@ -40,6 +40,30 @@ def sequence_numbers(df: DataFrame, keys: list[str], ts_col: str, tie_col: str,
     )
 
 
+def range_bucket(df: DataFrame, col: str, buckets: int = 4096) -> Column:
+    """``col`` rounded down to one of about ``buckets`` values evenly spread over its range."""
+    low, high = df.agg(F.min(col), F.max(col)).first()
+    if low is None:
+        return F.col(col)
+    width = (high - low) // buckets + 1
+    return F.col(col) - F.pmod(F.col(col) - F.lit(low), F.lit(width))
+
+
+def dense_numbers(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:
+    """Add ``name``: 1, 2, ... over all rows in ``order_cols`` order, the first a whole number.
+
+    Rows are numbered within value ranges; only one count per range meets in one task.
+    """
+    rows = df.withColumn(BUCKET_COL, range_bucket(df, order_cols[0]))
+    before = Window.orderBy(BUCKET_COL).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(BUCKET_COL).agg(F.count(F.lit(1)).alias("_cnt")).select(
+        BUCKET_COL, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    own = Window.partitionBy(BUCKET_COL).orderBy(*order_cols)
+    numbered = rows.withColumn("_local", F.row_number().over(own)).join(offsets, BUCKET_COL)
+    return numbered.withColumn(name, (F.col("_local") + F.col("_off")).cast("bigint")).drop(
+        BUCKET_COL, "_local", "_off")
+
+
 def running_totals(df: DataFrame, keys: list[str], order_cols: list[str], ts_col: str,
                    values: dict[str, str], bucket: str = "hour") -> DataFrame:
     """Add, for each ``values`` entry ``out: src``, the sum of ``src`` over the earlier

@@ -26,26 +26,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendero.operators.sequence import prefix_before
+from tendero.operators.sequence import prefix_before, range_bucket
 from tendero.session import cut_lineage
 
 UNDECIDED, APPLIED, DUPLICATE = 0, 1, 2
-SEQ_BUCKET = 4096
 
 
-def _bucket() -> Column:
-    seq = F.col("seq")
-    return seq - F.pmod(seq, F.lit(SEQ_BUCKET))
-
-
-def _held_before(probes: DataFrame, applied: DataFrame, opening: DataFrame) -> DataFrame:
+def _held_before(probes: DataFrame, applied: DataFrame, opening: DataFrame,
+                 bucket: Column) -> DataFrame:
     """Key each probe's entity holds just before the probe's seq: (seq, held)."""
     rows = (
         applied.select("ent", "seq", F.col("seq").alias("_v"), F.lit(1).alias("_late"))
         .unionByName(probes.select("ent", "seq", F.lit(None).cast("bigint").alias("_v"),
                                    F.lit(0).alias("_late")))
     )
-    last = prefix_before(rows, ["ent"], ["seq", "_late"], _bucket(),
+    last = prefix_before(rows, ["ent"], ["seq", "_late"], bucket,
                          {"_last": ("max", "_v")}).filter(F.col("_late") == 0)
     keys = applied.select("ent", F.col("seq").alias("_last"), F.col("key").alias("_k"))
     with_key = last.join(keys, ["ent", "_last"], "left").join(
@@ -54,14 +49,15 @@ def _held_before(probes: DataFrame, applied: DataFrame, opening: DataFrame) -> D
     return with_key.select("seq", held.alias("held"))
 
 
-def _duplicates(probes: DataFrame, applied: DataFrame, opening: DataFrame) -> DataFrame:
+def _duplicates(probes: DataFrame, applied: DataFrame, opening: DataFrame,
+                bucket: Column) -> DataFrame:
     """(seq, dup) for probes (seq, ent, key), given every applied request before them.
 
     Inputs and the move events are materialised first, so the plans of the two as-of
     sums stay small however often the frames are reused.
     """
     probes = cut_lineage(probes)
-    prev = _held_before(applied.select("seq", "ent"), applied, opening)
+    prev = _held_before(applied.select("seq", "ent"), applied, opening, bucket)
     moves = cut_lineage(applied.join(prev, "seq", "inner").filter(
         ~F.col("held").eqNullSafe(F.col("key"))))
     events = cut_lineage(
@@ -74,18 +70,18 @@ def _duplicates(probes: DataFrame, applied: DataFrame, opening: DataFrame) -> Da
         .unionByName(probes.select("key", "seq", F.lit(0).cast("bigint").alias("_d"),
                                    F.lit(0).alias("_late")))
     )
-    counted = prefix_before(rows, ["key"], ["seq", "_late"], _bucket(),
+    counted = prefix_before(rows, ["key"], ["seq", "_late"], bucket,
                             {"_moved": ("sum", "_d")}).filter(F.col("_late") == 0)
     start = opening.groupBy("key").agg(F.count(F.lit(1)).alias("_n0"))
     holders = counted.join(start, "key", "left").select(
         "seq", (F.coalesce(F.col("_n0"), F.lit(0)) + F.col("_moved")).alias("_holders"))
-    own = _held_before(probes.select("seq", "ent"), applied, opening)
+    own = _held_before(probes.select("seq", "ent"), applied, opening, bucket)
     judged = probes.join(holders, "seq").join(own, "seq")
     mine = F.coalesce(F.col("held") == F.col("key"), F.lit(False)).cast("bigint")
     return judged.select("seq", ((F.col("_holders") - mine) > 0).alias("dup"))
 
 
-def claim_keys(opening: DataFrame, requests: DataFrame, max_rounds: int = 500) -> DataFrame:
+def claim_keys(opening: DataFrame, requests: DataFrame) -> DataFrame:
     """Decide ``dup`` for every request.
 
     opening: (ent, key), one row per entity that exists before the sequence.
@@ -94,13 +90,12 @@ def claim_keys(opening: DataFrame, requests: DataFrame, max_rounds: int = 500) -
     """
     requests = cut_lineage(requests)
     opening = cut_lineage(opening)
+    bucket = range_bucket(requests, "seq")
     eligible = requests.filter(F.col("eligible")).select("seq", "ent", "key")
     claimants = opening.select("key", "ent").unionByName(eligible.select("key", "ent")).distinct()
     status = cut_lineage(eligible.withColumn("status", F.lit(UNDECIDED)))
-    for _ in range(max_rounds):
+    while not status.filter(F.col("status") == UNDECIDED).isEmpty():
         undecided = status.filter(F.col("status") == UNDECIDED)
-        if undecided.limit(1).count() == 0:
-            break
         applied = cut_lineage(
             status.filter(F.col("status") == APPLIED).select("seq", "ent", "key"))
         first_open = undecided.groupBy("ent").agg(F.min("seq").alias("_mu"))
@@ -115,7 +110,7 @@ def claim_keys(opening: DataFrame, requests: DataFrame, max_rounds: int = 500) -
         ready = undecided.join(blockers, "key", "left").filter(
             first_other.isNull() | (first_other >= F.col("seq"))
         ).select("seq", "ent", "key")
-        verdict = _duplicates(ready, applied, opening)
+        verdict = _duplicates(ready, applied, opening, bucket)
         status = cut_lineage(
             status.join(verdict, "seq", "left").select(
                 "seq", "ent", "key",
@@ -125,10 +120,8 @@ def claim_keys(opening: DataFrame, requests: DataFrame, max_rounds: int = 500) -
                 .otherwise(F.lit(UNDECIDED)).alias("status"),
             )
         )
-    else:
-        raise RuntimeError(f"key claims did not settle within {max_rounds} rounds")
     applied = cut_lineage(status.filter(F.col("status") == APPLIED).select("seq", "ent", "key"))
     others = requests.filter(~F.col("eligible")).select("seq", "ent", "key")
-    late = _duplicates(others, applied, opening)
+    late = _duplicates(others, applied, opening, bucket)
     decided = status.select("seq", (F.col("status") == DUPLICATE).alias("dup")).unionByName(late)
     return requests.join(decided, "seq", "left")

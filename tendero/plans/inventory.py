@@ -8,10 +8,12 @@ from tendero.operators import inventory
 from tendero.plans.common import DEFAULT_TZ, LATEST_MONTH_SQL, latest_month, store, write_tables
 
 
-def post_movements(spark: SparkSession, root: str) -> DataFrame:
-    """The journal of all tickets: one outgoing entry per ticket with its line summary."""
+def post_movements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The journal of all tickets: one outgoing entry per ticket with its line summary.
+    Writes the entries and their lines."""
     s = store(spark, root)
     movements, items = inventory.post_movements(s["tickets"], s["ticket_lines"])
+    write_tables(spark, "post-movements", {"movements": movements, "movement_items": items}, out)
     return inventory.journal_summary(movements, items)
 
 

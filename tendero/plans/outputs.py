@@ -11,7 +11,7 @@ from tendero.session import fresh_folder
 from tendero.sources import sinks
 
 BUSINESS_NAME = "Tienda"
-STORE_MESSAGE = "Gracias por su compra"
+STORE_MESSAGE = "Guarde este recibo para cambios y devoluciones"
 
 
 def write_sales_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -133,10 +133,12 @@ FROM pos_sessions p JOIN staff s ON s.id = p.employee_id WHERE p.active
 
 
 def employee_dashboard(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
-                       tz: str = DEFAULT_TZ) -> DataFrame:
+                       tz: str = DEFAULT_TZ, out: str | None = None) -> DataFrame:
+    """Session and sales of the day per employee; writes this and everyone's latest tickets."""
     s = store(spark, root)
     day = day_or_latest(s["tickets"], as_of, tz)
-    board, _ = P.employee_dashboard(s["pos_sessions"], s["tickets"], s["staff"], day, tz)
+    board, recent = P.employee_dashboard(s["pos_sessions"], s["tickets"], s["staff"], day, tz)
+    write_tables(spark, "employee-dashboard", {"board": board, "recent_sales": recent}, out)
     return board
 
 

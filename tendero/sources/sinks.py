@@ -1,7 +1,7 @@
 """Sinks: the month-partitioned sales store, report documents and printable receipts.
 
 Writes go through Spark's file writers, so they work on any Hadoop-compatible shared
-file system. Renaming report documents uses the Hadoop FileSystem API of the session;
+file system. Placing report documents uses the Hadoop FileSystem API of the session;
 the only folders removed are staging folders created by the same call.
 """
 
@@ -41,15 +41,14 @@ def write_sales_store(tickets: DataFrame, lines: DataFrame, meta: DataFrame, out
     """Write the three tables under ``out``, each partitioned by the UTC month of its
     ticket (``unknown`` for lines or payments whose ticket is missing).
 
-    Rows are sorted by month within each task before writing, so no extra shuffle is
-    needed and each task keeps one open file at a time. Rerunning replaces the
-    folders. Returns table, month, rows as read back from the written files.
+    Rows are gathered by month first, so a month has few files; large months are split
+    over several tasks. Rerunning replaces the folders. Returns table, month, rows as read back from the written files.
     """
     spark = tickets.sparkSession
     counts = None
     for name, df in _with_month(tickets, lines, meta).items():
         path = f"{out.rstrip('/')}/{name}"
-        df.sortWithinPartitions("month").write.mode("overwrite").partitionBy("month").parquet(path)
+        df.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
         back = read_store_table(spark, out, name, keep_month=True)
         part = back.groupBy("month").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), "month", "rows")
@@ -69,64 +68,69 @@ def read_store_table(spark: SparkSession, out: str, name: str,
 
 # ---------------------------------------------------------------- report documents
 
-def _cell(c: Column) -> Column:
-    return F.concat(F.lit("<td>"), c, F.lit("</td>"))
-
-
 def _money(c: Column, currency: str) -> Column:
     return F.concat(F.lit(f"{currency} "), money_text(c))
 
 
+def _html_row(cells: list[Column], tag: str = "td") -> Column:
+    return F.concat(F.lit("<tr>"), *[F.concat(F.lit(f"<{tag}>"), c, F.lit(f"</{tag}>")) for c in cells],
+                    F.lit("</tr>"))
+
+
+def _html_table(caption: str, headings: list[str], rows: Column) -> Column:
+    head = "".join(f"<th scope='col'>{h}</th>" for h in headings)
+    start = f"<table><caption>{caption}</caption><thead><tr>{head}</tr></thead><tbody>"
+    return F.concat(F.lit(start), F.coalesce(rows, F.lit("")), F.lit("</tbody></table>"))
+
+
+def _ranked_rows(df: DataFrame, cells: dict[str, Column], name: str) -> DataFrame:
+    """Per month, the rows of a ranked list as table rows; the lists are short."""
+    rows = df.select("month", "rank", _html_row(list(cells.values())).alias("row"))
+    ordered = F.array_sort(F.collect_list(F.struct("rank", "row")))
+    return rows.groupBy("month").agg(F.array_join(F.transform(ordered, lambda x: x["row"]), "").alias(name))
+
+
 def report_documents(summary: DataFrame, mix: DataFrame, top: DataFrame,
                      currency: str = "Bs") -> DataFrame:
-    """One spreadsheet-readable HTML document per report month: summary, payment
-    methods and top products. Text is HTML-escaped; amounts have two decimals.
+    """One HTML document per report month, which spreadsheet programs open as three tables:
+    the month's figures one below the other, takings by payment method, and best sellers.
 
-    Each month's lists are bounded (methods, top k), so collecting them per month is
-    bounded too.
+    Text is escaped; amounts have two decimals.
     """
-    def row(cells: list[Column]) -> Column:
-        return F.concat(F.lit("<tr>"), *[_cell(c) for c in cells], F.lit("</tr>"))
-
-    mix_rows = mix.groupBy("month").agg(F.array_join(F.transform(
-        F.array_sort(F.collect_list(F.struct("rank", F.struct(
-            "payment_method", "total", "amount").alias("v")))),
-        lambda x: row([html_escape(x["v"]["payment_method"]),
-                       x["v"]["total"].cast("string"),
-                       _money(x["v"]["amount"], currency)])), "").alias("mix_html"))
-    top_rows = top.groupBy("month").agg(F.array_join(F.transform(
-        F.array_sort(F.collect_list(F.struct("rank", F.struct(
-            "name_snap", "barcode_snap", "qty_sold", "amount", "profit").alias("v")))),
-        lambda x: row([html_escape(x["v"]["name_snap"]), html_escape(x["v"]["barcode_snap"]),
-                       x["v"]["qty_sold"].cast("string"), _money(x["v"]["amount"], currency),
-                       _money(x["v"]["profit"], currency)])), "").alias("top_html"))
-    docs = summary.join(mix_rows, "month", "left").join(top_rows, "month", "left")
+    def amount(name: str) -> Column:
+        return _money(F.col(name), currency)
+
+    methods = {"Forma de pago": html_escape(F.col("payment_method")),
+               "Tickets": F.col("total").cast("string"), "Importe": amount("amount")}
+    sellers = {"Puesto": F.col("rank").cast("string"), "Artículo": html_escape(F.col("name_snap")),
+               "Código de barras": html_escape(F.col("barcode_snap")),
+               "Unidades": F.col("qty_sold").cast("string"), "Ingresos": amount("amount"),
+               "Beneficio": amount("profit")}
+    figures = {"Tickets cobrados": F.col("total_sales").cast("string"),
+               "Importe cobrado": amount("total_amount"), "Media por ticket": amount("average_ticket"),
+               "Beneficio bruto": amount("gross_profit")}
+    docs = summary.join(_ranked_rows(mix, methods, "methods"), "month", "left").join(
+        _ranked_rows(top, sellers, "sellers"), "month", "left")
+    month = html_escape(F.col("month"))
     html = F.concat(
-        F.lit('<html><head><meta charset="UTF-8"></head><body><h2>Reporte '),
-        html_escape(F.col("month")), F.lit("</h2><table border=\"1\">"),
-        F.lit("<tr><th>Ventas totales</th><th>Monto total</th><th>Ticket promedio</th>"
-              "<th>Ganancia</th></tr>"),
-        row([F.col("total_sales").cast("string"), _money(F.col("total_amount"), currency),
-             _money(F.col("average_ticket"), currency), _money(F.col("gross_profit"), currency)]),
-        F.lit("</table><h3>Metodos de pago</h3><table border=\"1\">"
-              "<tr><th>Metodo</th><th>Ventas</th><th>Monto</th></tr>"),
-        F.coalesce(F.col("mix_html"), F.lit("")),
-        F.lit("</table><h3>Top productos</h3><table border=\"1\"><tr><th>Producto</th>"
-              "<th>Codigo</th><th>Vendido</th><th>Monto</th><th>Ganancia</th></tr>"),
-        F.coalesce(F.col("top_html"), F.lit("")),
-        F.lit("</table></body></html>"),
+        F.lit("<!DOCTYPE html><html lang='es'><head><meta charset='utf-8'><title>"), month,
+        F.lit("</title></head><body>"),
+        _html_table("Cifras del periodo", ["Cifra", "Valor"],
+                    F.concat(*[_html_row([F.lit(name), value]) for name, value in figures.items()])),
+        _html_table("Cobros por forma de pago", list(methods), F.col("methods")),
+        _html_table("Artículos con más ingresos", list(sellers), F.col("sellers")),
+        F.lit("</body></html>"),
     )
-    return docs.select("month", F.concat(F.lit("reporte-"), F.col("month"), F.lit(".xls"))
-                       .alias("file_name"), html.alias("document"))
+    name = F.concat(F.lit("reporte-"), F.col("month"), F.lit(".xls"))
+    return docs.select(name.alias("file_name"), html.alias("document"))
 
 
 def write_documents(docs: DataFrame, out: str) -> list[str]:
     """Write each row's ``document`` to ``out/<file_name>`` and return the paths.
 
     Spark writes one text folder per file name into a staging folder made by this call;
-    the part files are then renamed into place and the staging folder is removed. An
-    existing document of the same name is an error: nothing outside the staging folder
-    is ever deleted.
+    the part files are then moved into place and the staging folder is removed. A document
+    of the same name, as an earlier run leaves it, is written over.
     """
     spark = docs.sparkSession
     jvm = spark.sparkContext._jvm
@@ -149,9 +153,7 @@ def write_documents(docs: DataFrame, out: str) -> list[str]:
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file for {file_name}, found {len(parts)}")
         dest = path_cls(target, file_name)
-        if fs.exists(dest):
-            raise FileExistsError(f"{dest.toString()} already exists")
-        fs.rename(parts[0], dest)
+        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, parts[0], fs, dest, True, True, conf)
         written.append(dest.toString())
     fs.delete(path_cls(staging), True)
     return sorted(written)
@@ -163,31 +165,31 @@ def render_receipts(documents: DataFrame, business_name: str, message: str,
                     currency: str = "Bs") -> DataFrame:
     """Printable receipt text per ticket document (see ``tickets.ticket_documents``).
 
-    Header with business name, invoice, seller and method; one line per item; totals;
-    cash paid and change only for ``CASH`` sales; the footer message last.
+    Two lines per item, then a column of amounts; what was handed over and the change are
+    listed for ``CASH`` sales only. ``message`` ends the receipt.
     """
+    def amount(label: str, value: Column) -> Column:
+        return F.concat(F.rpad(F.lit(label), 12, " "), F.lpad(_money(value, currency), 24, " "))
+
     def item(x: Column) -> Column:
-        return F.format_string(
-            "%s | %s x %s = %s", x["name_snap"], x["qty"].cast("string"),
-            _money(x["price_snap"], currency), _money(x["amount"], currency))
-
-    cash = F.when(
-        F.col("payment_method") == "CASH",
-        F.concat(F.lit("Pago con: "), _money(F.col("cash_received"), currency), F.lit("\n"),
-                 F.lit("Cambio: "), _money(F.col("change_due"), currency), F.lit("\n")),
-    ).otherwise(F.lit(""))
-    text = F.concat(
-        F.lit(business_name), F.lit("\n"),
-        F.lit("Factura "), F.col("invoice_no"), F.lit("\n"),
-        F.lit("Atendido por: "), F.coalesce(F.col("seller_name"), F.lit("")), F.lit("\n"),
-        F.lit("Metodo: "), F.col("payment_method"), F.lit("\n"),
-        F.lit("--\n"),
-        F.array_join(F.transform(F.col("lines"), item), "\n"),
-        F.lit("\n--\n"),
-        F.lit("Subtotal: "), _money(F.col("subtotal"), currency), F.lit("\n"),
-        F.lit("Descuento: "), _money(F.col("discount"), currency), F.lit("\n"),
-        F.lit("Total: "), _money(F.col("total"), currency), F.lit("\n"),
-        cash,
+        each = F.concat(F.lit("  "), x["qty"].cast("string"), F.lit(" a "), _money(x["price_snap"], currency))
+        return F.concat(x["name_snap"], F.lit("\n"), each, F.lit(" -> "), _money(x["amount"], currency))
+
+    rule = F.lit("=" * 36)
+    in_cash = F.col("payment_method") == "CASH"
+    parts = F.array(
+        F.lit(business_name),
+        F.concat_ws(" / ", "invoice_no", "payment_method"),
+        F.col("seller_name"),
+        rule,
+        F.when(F.size("lines") > 0, F.array_join(F.transform("lines", item), "\n")),
+        rule,
+        amount("Suma", F.col("subtotal")),
+        amount("Rebaja", F.col("discount")),
+        amount("A pagar", F.col("total")),
+        F.when(in_cash, amount("Entregado", F.col("cash_received"))),
+        F.when(in_cash, amount("Vuelto", F.col("change_due"))),
         F.lit(message),
     )
-    return documents.select("id", "invoice_no", text.alias("receipt"))
+    # Absent parts are null, which array_join leaves out.
+    return documents.select("id", "invoice_no", F.array_join(parts, "\n").alias("receipt"))

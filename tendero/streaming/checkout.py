@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tendero.operators import checkout, tills
+from tendero.operators import checkout, inventory, tills
 from tendero.session import cut_lineage
 from tendero.streaming.sources import BATCH_COL
 
-STATE_TABLES = ("products", "cart_items", "sales", "sale_lines", "payment_meta", "outcome")
+STATE_TABLES = ("products", "cart_items", "sales", "sale_lines", "payment_meta", "movements",
+                "movement_items", "outcome")
 
 
 def _batches(spark: SparkSession, folder: str) -> list[int]:
@@ -83,7 +84,11 @@ def start_checkout_stream(requests: DataFrame, carts: DataFrame, sessions: DataF
         outcome = cut_lineage(outcome)
         result = checkout.post_sales(outcome, priced, cart_now, stock, existing,
                                      existing_lines, tz)
+        movements, items = inventory.post_movements(
+            result["sales"].drop("checkout_id"), result["sale_lines"])
         tables = {
+            "movements": movements,
+            "movement_items": items,
             "sales": result["sales"],
             "sale_lines": result["sale_lines"],
             "payment_meta": result["payments"],

@@ -70,6 +70,9 @@ def test_product_master_merge_serial(spark, folder):
 
     root = os.path.join(data_root(), folder)
     _, products = serial_products(root, inserts=True)
+    stored = max(p["id"] for p in rows(root, "products"))
+    for n, new in enumerate(sorted(i for i in products if i > stored), 1):
+        products[new]["id"] = stored + n
     want = {p["barcode"]: (p["id"], p["name"], p["price"], p["stock"], p["active"],
                            p["updated_at"].replace(tzinfo=None) if p["updated_at"].tzinfo is None
                            else p["updated_at"].astimezone(dt.timezone.utc).replace(tzinfo=None))

@@ -7,6 +7,13 @@ import os
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from tendero.operators import tickets as T
+from tendero.operators.sequence import dense_numbers
+from tendero.plans import checkout as X
+from tendero.plans import inventory as I
+from tendero.plans import masterdata as M
 from tendero.plans import outputs as O
 from tendero.sources import sinks
 from tendero.sources.schemas import PAYMENT_META, TICKET_LINES, TICKETS
@@ -75,3 +82,47 @@ def test_monthly_export_writes_general(spark, sf001):
     files = set(os.listdir(out)) - {f for f in os.listdir(out) if f.startswith(".")}
     assert files == {f"reporte-{m}.xls" for m in months}
     assert "general" in months
+
+
+def test_export_runs_again_into_the_same_folder(spark, tmp_path):
+    for text in ("first", "second"):
+        docs = spark.createDataFrame([("a.xls", text)], "file_name string, document string")
+        sinks.write_documents(docs, str(tmp_path))
+    assert (tmp_path / "a.xls").read_text().strip() == "second"
+
+
+def test_receipts_list_cash_only_for_cash_sales(spark):
+    tickets, lines, meta = _frames(spark)
+    staff = spark.createDataFrame([(7, "Ana")], "id long, display_name string")
+    docs = T.ticket_documents(T.ticket_headers(tickets, staff, meta), lines)
+    got = {r.id: r.receipt.split("\n") for r in sinks.render_receipts(docs, "Shop", "Bye").collect()}
+    assert got[1][0] == "Shop" and got[1][-1] == "Bye" and "Ana" in got[1]
+    assert [line.split()[-1] for line in got[1] if line.startswith(("A pagar", "Entregado", "Vuelto"))] == [
+        "4.00", "5.00", "1.00"]
+    assert "Pan <b>&" in got[1] and not [x for x in got[2] if x.startswith(("Entregado", "Vuelto"))]
+
+
+def test_posted_sales_and_journal_are_written(spark, sf001, tmp_path):
+    headers = X.post_sales(spark, sf001, out=f"{tmp_path}/sales")
+    table = {name: spark.read.parquet(f"{tmp_path}/sales/{name}") for name in
+             ("sales", "sale_lines", "payments", "products")}
+    assert headers.count() == table["sales"].count() == table["payments"].count() > 0
+    ids = sorted(r.id for r in table["sale_lines"].collect())
+    assert ids == list(range(ids[0], ids[0] + len(ids)))
+    X.post_sales(spark, sf001, out=f"{tmp_path}/again")
+    again = spark.read.parquet(f"{tmp_path}/again/sale_lines")
+    assert again.exceptAll(table["sale_lines"]).isEmpty()
+    I.post_movements(spark, sf001, out=f"{tmp_path}/journal")
+    items = spark.read.parquet(f"{tmp_path}/journal/movement_items")
+    lines = spark.read.parquet(f"{sf001}/ticket_lines.parquet").withColumnRenamed("sale_id", "movement_id")
+    assert items.exceptAll(lines.select(*items.columns)).isEmpty() and items.count() == lines.count()
+
+
+def test_sales_can_be_posted_over_merged_products(spark, sf001):
+    """Made-up checkouts of new products: line ids stay small, unique and in order."""
+    merged = M.product_master_merge(spark, sf001)
+    stored = spark.read.parquet(f"{sf001}/products.parquet").agg(F.max("id")).first()[0]
+    assert merged.agg(F.max("id")).first()[0] <= stored + merged.count()
+    sold = merged.select(F.col("id").alias("product_id"), F.explode(F.sequence(F.lit(1), F.lit(150))).alias("seq"))
+    numbered = dense_numbers(sold, ["seq", "product_id"], "n").orderBy("seq", "product_id").collect()
+    assert [r.n for r in numbered] == list(range(1, len(numbered) + 1))
