@@ -41,6 +41,9 @@ def _json_member(obj: Column, name: str) -> Column:
     sub = F.try_variant_get(obj, path, "variant")
     kind = F.schema_of_variant(sub)
     text = F.try_variant_get(obj, path, "string")
+    # A number with an exponent is a double, whose text would be 1000.0 or 1.0E12.
+    plain = F.try_variant_get(obj, path, "decimal(38,6)").cast("string")
+    text = F.when(kind == "DOUBLE", F.coalesce(F.regexp_replace(plain, r"\.?0+$", ""), text)).otherwise(text)
     falsy = (
         sub.isNull()
         | (kind == "VOID")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tendero.operators import catalog as C
-from tendero.plans.common import store
+from tendero.plans.common import store, write_tables
 
 # Default search text of the jobs: a word common in a liquor store's catalog.
 DEFAULT_QUERY = "ron"
@@ -54,13 +54,13 @@ SELECT id, name, barcode, stock, price, CAST(rank AS INTEGER) AS rank FROM r WHE
 """
 
 
-def filter_catalog(spark: SparkSession, root: str, q: str = DEFAULT_QUERY) -> DataFrame:
-    return C.filter_catalog(_catalog(spark, root), q)
-
-
-def filter_catalog_count(spark: SparkSession, root: str, q: str = DEFAULT_QUERY) -> DataFrame:
-    """The number of products the admin filter keeps."""
-    return C.count_rows(filter_catalog(spark, root, q), "kept")
+def filter_catalog(spark: SparkSession, root: str, q: str = DEFAULT_QUERY,
+                   out: str | None = None) -> DataFrame:
+    """Products the admin filter keeps; writes them and their number."""
+    kept = C.filter_catalog(_catalog(spark, root), q)
+    folder = write_tables(spark, "filter-catalog",
+                          {"products": kept, "kept": C.count_rows(kept, "kept")}, out)
+    return spark.read.parquet(f"{folder}/products")
 
 
 FILTER_CATALOG_SQL = f"""
