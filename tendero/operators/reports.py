@@ -29,6 +29,7 @@ from tendero.functions.dates import (
     month_bounds,
     parse_month,
 )
+from tendero.session import cut_lineage
 
 GENERAL = "general"
 
@@ -209,11 +210,10 @@ def approx_top_sellers(tickets: DataFrame, lines: DataFrame, support: float = 0.
     and the total comes from the grouped frame, not from a second pass over the lines.
     """
     scoped = _lines_of(lines, paid(tickets))
-    sums = scoped.groupBy("name_snap", "barcode_snap").agg(F.sum("qty").alias("est"))
-    total = F.sum("est").over(Window.partitionBy())
-    kept = sums.withColumn("q_all", total).filter(
-        F.col("est") >= F.col("q_all") * F.lit(support)
-    )
+    sums = cut_lineage(
+        scoped.groupBy("name_snap", "barcode_snap").agg(F.sum("qty").alias("est")))
+    total = sums.agg(F.sum("est")).first()[0] or 0
+    kept = sums.filter(F.col("est") >= F.lit(total) * F.lit(support))
     ranked = _rank_by(
         kept, [F.col("est").desc(), F.col("name_snap").asc(), F.col("barcode_snap").asc()]
     )

@@ -55,9 +55,7 @@ def ticket_documents(headers: DataFrame, lines: DataFrame) -> DataFrame:
     Lines are grouped per sale before the join, so each header meets one row; a ticket's
     line list is bounded by its cart, never by the size of the table.
     """
-    amounts = ticket_line_amounts(lines.join(
-        headers.select(F.col("id").alias("sale_id")), "sale_id", "left_semi"))
-    grouped = amounts.groupBy(F.col("sale_id").alias("id")).agg(
+    grouped = ticket_line_amounts(lines).groupBy(F.col("sale_id").alias("id")).agg(
         F.array_sort(F.collect_list(F.struct(
             "line_no", "name_snap", "barcode_snap", "qty", "price_snap", "amount"
         ))).alias("lines"),

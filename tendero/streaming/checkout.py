@@ -45,14 +45,10 @@ def _version(spark: SparkSession, out: str, table: str, before: int) -> DataFram
 
 
 def _all_before(spark: SparkSession, out: str, table: str, before: int) -> DataFrame | None:
-    older = [b for b in _batches(spark, f"{out}/{table}") if b < before]
-    frames = [spark.read.parquet(f"{out}/{table}/{BATCH_COL}={b}") for b in older]
-    if not frames:
+    if not any(b < before for b in _batches(spark, f"{out}/{table}")):
         return None
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    return union
+    rows = spark.read.parquet(f"{out}/{table}")
+    return rows.filter(F.col(BATCH_COL) < before).drop(BATCH_COL)
 
 
 def start_checkout_stream(requests: DataFrame, carts: DataFrame, sessions: DataFrame,
