@@ -13,6 +13,11 @@ Instead each is first compared with the one in the middle. Then some texts of ea
 far are compared with some of the others' at every value, with new ones each turn, until a turn
 finds no further link. Groups that have met at a value are done there, so the tables shrink.
 
+What is left are texts that share values with other groups, often only those of a template. Among
+them every pair of different groups is settled: each text's shingles are put in one order, rare
+ones first, and a pair that is alike must have its first common shingle early in both. Pairs
+without such a shingle can't be alike; all others are compared.
+
 Texts without a word, null ones included, are copies of each other only if they are equal; null
 counts as empty. Texts under five words are one shingle. Repeated rows are copies. Other columns
 don't matter, and an empty table gives an empty result.
@@ -43,6 +48,10 @@ BAND = 0.25
 #: Texts that a group sends to each comparison with another.
 DRAWS = 4
 KEPT_WORDS = 300_000
+#: Share of two texts' shingles, taken together, that both must hold to be alike.
+OVERLAP = SIMILARITY / (1 + SIMILARITY)
+#: Counters that shingles are hashed to when rare ones are told from common ones.
+COUNTERS = 1 << 18
 
 _WORD = re.compile(r"\w+")
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, SKETCHES, dtype=np.uint64) | np.uint64(1)
@@ -192,7 +201,9 @@ def near_links(docs: DataFrame) -> DataFrame:
         pairs = stored(_between_groups(members, turn).join(tested, ["a", "b"], "left_anti"), "near-pairs")
         new = stored(_verified(pairs, known), "near-links")
         links, tested, turn = links.unionByName(new), tested.unionByName(pairs), turn + 1
-    return links
+    rest = members.select("node", "root").distinct().join(known, "node")
+    pairs = stored(_by_rare_shingles(stored(rest, "unsettled")).join(tested, ["a", "b"], "left_anti"), "near-pairs")
+    return links.unionByName(stored(_verified(pairs, known), "near-links"))
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
@@ -239,6 +250,79 @@ def _between_groups(members: DataFrame, turn: int) -> DataFrame:
     return _pairs(together.select(F.col("x.texts").alias("p"), F.col("x.other").alias("q")))
 
 
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles fall to each counter; a bounded table, whatever the number of texts."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for own in batch["shingles"]:
+                np.add.at(total, np.frombuffer(own, np.uint32) % COUNTERS, 1)
+        held = np.flatnonzero(total)
+        yield pd.DataFrame({"counter": held, "n": total[held]})
+
+    rows = texts.select("shingles").mapInPandas(count, "counter int, n long")
+    found = rows.groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return counts
+
+
+def _by_rare_shingles(texts: DataFrame) -> DataFrame:
+    """All pairs of ``texts`` from different groups that can be alike; has ``node, root, shingles``.
+
+    With ``at`` shingles before the first common one, a text of ``n`` shares ``n - at`` at most.
+    The order may be any, as long as all texts use the same; rare ones first leaves few pairs.
+    """
+    counts = _shingle_counts(texts)
+
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            kept, at, found, sizes = [], [], [], []
+            for own in batch["shingles"]:
+                own = np.frombuffer(own, np.uint32)
+                often = counts[own % COUNTERS]
+                order = np.lexsort((own, often))[: int((1 - SIMILARITY) * len(own) + 1e-6) + 1]
+                place = np.flatnonzero(often[order] > 1)  # others stand in this text only
+                kept.append(len(place))
+                at.append(place)
+                found.append(own[order[place]])
+                sizes.append(len(own))
+            if kept:
+                yield pd.DataFrame(
+                    {"shingle": np.concatenate(found).astype(np.int64), "at": np.concatenate(at),
+                     "n": np.repeat(sizes, kept), "node": np.repeat(batch["node"].to_numpy(object), kept),
+                     "root": np.repeat(batch["root"].to_numpy(object), kept)}
+                )
+
+    entries = stored(texts.mapInPandas(first, "shingle long, at int, n int, node binary, root binary"), "rare-shingles")
+    # The shorter text of a pair has its first common shingle among these.
+    early = F.col("n") - F.col("at") >= 2 * OVERLAP * F.col("n") - 1e-6
+    groups = entries.groupBy("shingle", "root").agg(F.count("*").alias("size"), F.max(early).alias("early"))
+    crowds = (
+        groups.groupBy("shingle")
+        .agg(F.max_by("root", F.struct("size", "root")).alias("largest"), F.count("*").alias("groups"), F.max("early").alias("early"))
+        .where((F.col("groups") > 1) & F.col("early"))
+        .select("shingle", "largest")
+    )
+    # Two texts of the largest group never meet: its texts only meet those of other groups.
+    one = F.struct("node", "n", "root", "at")
+    placed = entries.join(crowds, "shingle").withColumn("in_largest", F.col("root") == F.col("largest"))
+    shorter = placed.where(early).select("shingle", F.col("in_largest").alias("side"), one.alias("p"))
+    sides = F.when(F.col("in_largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    longer = placed.select("shingle", F.explode(sides).alias("side"), one.alias("q"))
+    common = F.least(F.col("p.n") - F.col("p.at"), F.col("q.n") - F.col("q.at"))
+    fits = (
+        (F.col("p.n") <= F.col("q.n")) & (F.col("p.root") != F.col("q.root"))
+        & (common >= OVERLAP * (F.col("p.n") + F.col("q.n")) - 1e-6)
+    )
+    together = shorter.alias("s").join(
+        longer.alias("l"), (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.side") == F.col("l.side")) & fits
+    )
+    bare = [F.struct(*[F.col(f"{x}.{c}").alias(c) for c in ("node", "n", "root")]).alias(x) for x in ("p", "q")]
+    return _pairs(together.select(*bare))
+
+
 def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents as ``doc_id, node, root``, and per root its smallest id and size."""
     roots = components(near_links(docs))

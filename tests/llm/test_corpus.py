@@ -88,6 +88,24 @@ def test_near_copies_equal_all_pairs(corpus):
     assert near_copies.near_copy_groups(corpus.limit(0)).count() == 0
 
 
+def test_pairs_are_found_among_texts_of_one_template(spark):
+    """Made-up letters that share 88% of their shingles; only those that share 2% more are alike."""
+    rng = random.Random(6)
+
+    def fresh(size: int) -> str:
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(size))
+
+    template = fresh(444)
+    texts = [f"{template} {fresh(60)}" for _ in range(400)]
+    for _ in range(20):
+        passage = fresh(10)
+        texts += [f"{template} {passage} {fresh(50)}" for _ in range(2)]
+    assert plain.similarity(texts[0], texts[1]) < 0.8 <= plain.similarity(texts[400], texts[401])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row.doc_id: row.group_id for row in near_copies.near_copy_groups(docs).collect()}
+    assert got == {i: i if i < 400 else i - i % 2 for i in range(440)}
+
+
 def test_mix_comes_near_its_targets(corpus):
     report = mixing.mix_report(corpus)
     rows = {row.doc_id: row for row in report.collect()}
