@@ -5,8 +5,10 @@ term a short vector; the products of these vectors weigh pairs of terms that occ
 as an insult and the name of a group, even where a pair was never seen while learning.
 
 Terms are the text's words in lower case and their first letters, so that inflected forms share
-what is learnt. A term counts once per text. The model is fitted on a bounded sample of labelled
-texts (``SAMPLE``), with the terms that differ most between the two labels.
+what is learnt. A term's value is its share of the text's words, measured by its usual share in
+texts that hold it: what is said again and again weighs more than what is said once. The model is
+fitted on a bounded sample of labelled texts (``SAMPLE``), with the terms that differ most between
+the two labels, by how many texts hold them or by their shares.
 
 Null and empty texts get the score of a text without any such term. Repeated rows get equal
 scores. Without labels of both kinds every text scores 0. Other columns are ignored.
@@ -36,6 +38,8 @@ FACTORS = 4
 THRESHOLD = 0.3
 KEPT_WORDS = 300_000
 _WORD = re.compile(r"\w+")
+#: Columns of a text's chosen terms, and their values.
+Held = tuple[np.ndarray, np.ndarray]
 
 
 def terms_of(word: str) -> tuple[int, ...]:
@@ -43,11 +47,19 @@ def terms_of(word: str) -> tuple[int, ...]:
     return tuple({zlib.crc32(x.encode()) % PLACES for x in (word, "^" + word[:4], "^" + word[:5])})
 
 
+def _joined(texts: list[Held]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and value of every term of ``texts``."""
+    row = np.repeat(np.arange(len(texts)), [len(columns) for columns, _ in texts])
+    column = np.concatenate([*[columns for columns, _ in texts], np.zeros(0, np.int64)])
+    return row, column, np.concatenate([*[values for _, values in texts], np.zeros(0)])
+
+
 class FactorizationMachine:
-    """Weights over chosen places of the hashed terms; every term present counts 1."""
+    """Weights over chosen places of the hashed terms; ``usual`` has each one's usual share."""
 
-    def __init__(self, places: list[int], bias: float):
+    def __init__(self, places: list[int], usual: list[float], bias: float):
         self.column = {place: i for i, place in enumerate(places)}
+        self.usual = np.array(usual, float)
         rng = np.random.default_rng(3)
         self.weights = {
             "bias": np.array([bias]),
@@ -56,47 +68,49 @@ class FactorizationMachine:
         }
         self._columns: dict[str, tuple[int, ...]] = {}
 
-    def columns(self, text: str) -> np.ndarray:
-        """The columns of the chosen terms that ``text`` holds."""
-        known, found = self._columns, set()
+    def columns(self, text: str) -> Held:
+        """The columns and values of the chosen terms that ``text`` holds."""
+        known, found = self._columns, Counter()
         if len(known) > KEPT_WORDS:
             known.clear()
-        for word in set(_WORD.findall(text.lower())):
+        words = Counter(_WORD.findall(text.lower()))
+        for word, often in words.items():
             own = known.get(word)
             if own is None:
                 own = tuple(self.column[p] for p in terms_of(word) if p in self.column)
                 if len(word) < 60:
                     known[word] = own
-            if own:
-                found.update(own)
-        return np.array(sorted(found), np.int64)
-
-    def scores(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Log-odds of toxicity for texts given by their columns."""
-        row = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
-        column = np.concatenate([*texts, np.zeros(0, np.int64)])
-        return self._scores(row, column, len(texts))[0]
-
-    def _scores(self, row: np.ndarray, column: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        pairs = self.weights["pairs"][column]
+            for column in own:
+                found[column] += often
+        columns = np.array(sorted(found), np.int64)
+        return columns, self.values(columns, np.array([found[c] for c in columns.tolist()], float) / max(1, words.total()))
+
+    def values(self, columns: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        return shares / self.usual[columns]
+
+    def scores(self, texts: list[Held]) -> np.ndarray:
+        """Log-odds of toxicity for texts given by their columns and values."""
+        return self._scores(*_joined(texts), len(texts))[0]
+
+    def _scores(self, row: np.ndarray, column: np.ndarray, value: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        pairs = self.weights["pairs"][column] * value[:, None]
         sums = np.stack([np.bincount(row, pairs[:, f], n) for f in range(FACTORS)], axis=1)
         squares = np.bincount(row, (pairs**2).sum(1), n)
-        linear = np.bincount(row, self.weights["linear"][column], n)
+        linear = np.bincount(row, self.weights["linear"][column] * value, n)
         return self.weights["bias"][0] + linear + 0.5 * ((sums**2).sum(1) - squares), sums
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray, steps: int = 300) -> None:
+    def fit(self, texts: list[Held], labels: np.ndarray, steps: int = 300) -> None:
         """Logistic loss with a quadratic penalty, by Adam over the whole sample."""
         n = len(texts)
-        row = np.repeat(np.arange(n), [len(x) for x in texts])
-        column = np.concatenate([*texts, np.zeros(0, np.int64)])
+        row, column, value = _joined(texts)
         size = len(self.weights["linear"])
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for step in range(1, steps + 1):
-            scores, sums = self._scores(row, column, n)
+            scores, sums = self._scores(row, column, value, n)
             error = (1 / (1 + np.exp(-np.clip(scores, -30, 30))) - labels) / n
-            own = error[row]
-            pull = own[:, None] * (sums[row] - self.weights["pairs"][column])
+            own = error[row] * value
+            pull = own[:, None] * (sums[row] - self.weights["pairs"][column] * value[:, None])
             slopes = {
                 "bias": np.array([error.sum()]),
                 "linear": np.bincount(column, own, size) + 1e-5 * self.weights["linear"],
@@ -111,33 +125,48 @@ class FactorizationMachine:
 
 def fit_toxicity(examples: Iterable[tuple[str | None, int]]) -> FactorizationMachine | None:
     """A model from (text, label) pairs; None unless both labels occur."""
-    places, labels = [], []
+    places, shares, labels = [], [], []
     words: dict[str, tuple[int, ...]] = {}
     for text, label in examples:
-        own: set[int] = set()
-        for word in set(_WORD.findall((text or "").lower())):
-            own.update(words.setdefault(word, terms_of(word)))
+        own: Counter[int] = Counter()
+        held = Counter(_WORD.findall((text or "").lower()))
+        for word, often in held.items():
+            for place in words.setdefault(word, terms_of(word)):
+                own[place] += often
         places.append(np.fromiter(own, np.int32, len(own)))
+        shares.append(np.fromiter(own.values(), np.float32, len(own)) / max(1, held.total()))
         labels.append(label)
     label = np.array(labels, float)
     toxic = label.sum()
     if not 0 < toxic < len(label):
         return None
-    total, bad = Counter(), Counter()
-    for own, is_toxic in zip(places, labels):
-        total.update(own.tolist())
-        if is_toxic:
-            bad.update(own.tolist())
     share, n = toxic / len(label), len(label)
-    difference = {
-        place: (bad[place] - share * count) ** 2 / (share * (1 - share) * count * (1 - count / n) + 1e-9)
-        for place, count in total.items()
-        if LEAST_TEXTS <= count < n
-    }
-    chosen = sorted((p for p, d in difference.items() if d >= LEAST_DIFFERENCE), key=lambda p: (-difference[p], p))
-    model = FactorizationMachine(chosen[:MOST_TERMS], float(np.log(share / (1 - share))))
-    held = [np.array([model.column[p] for p in own.tolist() if p in model.column], np.int64) for own in places]
-    model.fit(held, label)
+    count, bad, total, bad_total, squares = np.zeros((5, PLACES))
+    for own, part, is_toxic in zip(places, shares, labels):
+        count[own] += 1
+        total[own] += part
+        squares[own] += part**2
+        if is_toxic:
+            bad[own] += 1
+            bad_total[own] += part
+
+    def difference(bad: np.ndarray, total: np.ndarray, squares: np.ndarray) -> np.ndarray:
+        return (bad - share * total) ** 2 / (share * (1 - share) * (squares - total**2 / n) + 1e-12)
+
+    often = np.flatnonzero(count >= LEAST_TEXTS)
+    by_texts = np.where(count[often] < n, difference(bad[often], count[often], count[often]), 0)
+    differs = np.maximum(by_texts, difference(bad_total[often], total[often], squares[often]))
+    chosen = often[np.lexsort((often, -differs))][: min(MOST_TERMS, int((differs >= LEAST_DIFFERENCE).sum()))]
+    usual = total[chosen] / count[chosen]
+    model = FactorizationMachine(chosen.tolist(), usual.tolist(), float(np.log(share / (1 - share))))
+    column = np.full(PLACES, -1)
+    column[chosen] = np.arange(len(chosen))
+    texts = []
+    for own, part in zip(places, shares):
+        columns = column[own]
+        kept = columns >= 0
+        texts.append((columns[kept], model.values(columns[kept], part[kept])))
+    model.fit(texts, label)
     return model
 
 

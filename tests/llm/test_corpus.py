@@ -50,6 +50,19 @@ def test_pairs_of_terms_decide_toxicity():
     assert odds[2] > 0 > max(odds[0], odds[1], odds[3])
 
 
+def test_how_often_a_term_occurs_decides_toxicity():
+    """Every made-up text holds the made-up term; only those that repeat it are toxic."""
+    rng = random.Random(9)
+    examples = []
+    for i in range(600):
+        often = 6 if i % 4 == 0 else 1
+        examples.append((" ".join(["grumble"] * often + rng.choices(WORDS["en"].split(), k=40 - often)), int(often > 1)))
+    model = toxicity.fit_toxicity(examples)
+    rest = " ".join(WORDS["en"].split() * 3)
+    odds = model.scores([model.columns(x) for x in (f"grumble {rest}", f"{'grumble ' * 7}{rest}")])
+    assert odds[1] > 0 > odds[0]
+
+
 def _similar(rng: random.Random, text: str, edits: int) -> str:
     words = text.split()
     for place in rng.sample(range(len(words)), edits):
