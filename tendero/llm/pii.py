@@ -7,8 +7,9 @@ rarely anywhere else, tells a reader who is meant even where that address is lef
 ``log2(P(e | t) / P(e))`` the bits that *t* tells about *e*. Words over both thresholds are
 generalised to a placeholder; those that nearly determine *e* are removed.
 
-Copies of one passage are no independent evidence: the neighbours of *e* must differ for a
-sighting to count.
+Copies of one passage are no independent evidence. Texts in which *t* stands among the same words
+therefore count as one, both where *e* is near and where it isn't. Of several places in a text,
+one is taken by its hash, so that copies agree on it.
 
 Null texts are empty texts without findings. Repeated rows all get their result. Columns that
 clash with internal names are kept apart; an empty table gives an empty result.
@@ -35,7 +36,9 @@ WORD = r"[\p{L}\p{N}]++"
 #: Code points around a find that are searched for telling words, and the shortest such word.
 REACH = 80
 SHORTEST = 4
-#: Differing surroundings in which a word must stand near a value.
+#: Words on each side by which copies of a passage are known.
+AROUND = 6
+#: Texts, copies of a passage merged, in which a word must stand near a value.
 SIGHTINGS = 4
 GENERALISE = 0.5
 REMOVE = 0.9
@@ -102,19 +105,19 @@ def telling_terms(found: DataFrame) -> DataFrame:
         found.where(F.size("formal") > 0)
         .select("text", F.explode("formal").alias("x"))
         .select(
+            _text_key(F.col("text")).alias("key"),
             F.xxhash64(F.lower("x.value")).alias("entity"),
             F.substring(F.col("text"), F.greatest(F.lit(1), F.col("x.start") - REACH + 1), F.least(F.lit(REACH), F.col("x.start"))).alias("left"),
             F.substring(F.col("text"), F.col("x.end") + 1, F.lit(REACH)).alias("right"),
         )
         .select(
-            "entity",
+            "key", "entity",
             F.regexp_extract_all(F.lower("left"), F.lit(WORD), F.lit(0)).alias("left"),
             F.regexp_extract_all(F.lower("right"), F.lit(WORD), F.lit(0)).alias("right"),
         )
-        # The words next to the value tell one surrounding from another; cut words at the edges go.
+        # Cut words at the edges go.
         .select(
-            "entity",
-            F.xxhash64(F.element_at(F.when(F.size("left") > 0, F.col("left")), -1), F.get("right", F.lit(0))).alias("place"),
+            "key", "entity",
             F.explode(F.array_distinct(F.concat(
                 F.slice("left", 2, F.greatest(F.size("left") - 1, F.lit(0))),
                 F.slice("right", 1, F.greatest(F.size("right") - 1, F.lit(0))),
@@ -122,26 +125,44 @@ def telling_terms(found: DataFrame) -> DataFrame:
         )
         .where((F.length("term") >= SHORTEST) & ~F.rlike("term", F.lit("^[0-9]+$")))
     )
-    pairs = near.distinct().groupBy("entity", "term").agg(F.count("*").alias("seen")).where(F.col("seen") >= SIGHTINGS)
-    pairs = stored(pairs, "pii-pairs")
-    terms = pairs.select("term").distinct()
-
-    # In which texts the suspects stand; only their words leave the scan.
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
+    near = stored(near.distinct(), "pii-near")
+    # Merging copies only lowers these counts.
+    often = near.groupBy("entity", "term").agg(F.count("*").alias("n")).where(F.col("n") >= SIGHTINGS)
+    often = stored(often.select("entity", "term"), "pii-often")
+    terms = often.select("term").distinct()
+
+    # In which texts the suspects stand, and among which words; only they leave the scan.
+    around = F.transform("words", lambda word, i: F.struct(
+        word.alias("term"),
+        F.when(F.length(word) >= SHORTEST, F.xxhash64(
+            F.slice("words", F.greatest(i + 1 - AROUND, F.lit(1)), F.least(i, F.lit(AROUND)) + 1 + AROUND)
+        )).alias("passage"),
+    ))
     hits = (
-        found.select(_text_key(F.col("text")).alias("key"), F.explode(words).alias("term"))
-        .where(F.length("term") >= SHORTEST)
+        found.select(_text_key(F.col("text")).alias("key"), F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)).alias("words"))
+        .select("key", F.explode(around).alias("x"))
+        .select("key", "x.term", "x.passage")
+        .where(F.col("passage").isNotNull())
         .join(terms, "term")
-        .distinct()
+        .groupBy("key", "term")
+        .agg(F.min("passage").alias("passage"))
     )
     hits = stored(hits, "pii-hits")
+    pairs = (
+        near.join(often, ["entity", "term"])
+        .join(hits, ["key", "term"])
+        .groupBy("entity", "term")
+        .agg(F.count_distinct("passage").alias("seen"))
+        .where(F.col("seen") >= SIGHTINGS)
+    )
+    pairs = stored(pairs, "pii-pairs")
     texts = found.agg(F.count("*").alias("texts"))
     sums = pairs.groupBy("entity").agg(F.max("seen").alias("entity_texts"))
     flagged = (
-        pairs.join(hits.groupBy("term").agg(F.count("*").alias("term_texts")), "term")
+        pairs.join(hits.groupBy("term").agg(F.count_distinct("passage").alias("term_texts")), "term")
         .join(sums, "entity")
         .join(texts)
-        .withColumn("given", F.least(F.lit(1.0), F.col("seen") / F.col("term_texts")))
+        .withColumn("given", F.col("seen") / F.col("term_texts"))
         .where(
             (F.col("given") >= GENERALISE)
             & (F.log2(F.col("given") * F.col("texts") / F.col("entity_texts")) >= LEAST_BITS)

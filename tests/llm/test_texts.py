@@ -121,6 +121,23 @@ def test_telling_words_are_hidden(spark):
     assert rows[50].text == texts[50]
 
 
+def test_names_beside_the_same_words_are_hidden(spark):
+    """A made-up name always stands in one line with its address; another only in copies of a passage."""
+    rng = random.Random(7)
+
+    def fresh(size: int) -> str:
+        return " ".join("".join(rng.choices("abcdefgh", k=3)) for _ in range(size))
+
+    passage = f"{fresh(20)} quibbleton jo@mail.example said {fresh(20)}"
+    texts = [f"{fresh(20)} jane smithson js@mail.example wrote {fresh(20)}" for _ in range(50)]
+    texts += [f"{fresh(20)} {passage} {fresh(20)}" for _ in range(50)]
+    texts += [fresh(30) for _ in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [row.text for row in pii.remove_personal_data(docs).orderBy("doc_id").collect()]
+    assert not any("smithson" in text for text in clean[:50])
+    assert all("quibbleton" in text for text in clean[50:100])
+
+
 def test_licenses_are_found_where_they_stand(spark):
     notice = licenses.NOTICES["MIT-text"]
     altered = notice.replace("copy of", "copie of")
