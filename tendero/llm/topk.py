@@ -106,8 +106,11 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` highest scores, best first.
 
     Both tables have ``vec_id`` and whole-numbered ``vector``s, as ``whole_vectors`` returns.
+    A query that occurs more than once counts once. If one id has different query vectors, their
+    matches are ranked together.
     """
     spark = vectors.sparkSession
+    queries = queries.select("vec_id", "vector").dropDuplicates()
     none = spark.createDataFrame([], FOUND)
     total = queries.count()
     n_blocks = -(-total // QUERY_BLOCK)

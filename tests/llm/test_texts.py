@@ -160,6 +160,9 @@ def test_top_k_with_ties_and_unusable_vectors(spark):
         got.setdefault(row.query_id, []).append((row.vec_id, row.score))
     scaled = [(i, [int(np.floor(256 * x)) for x in v]) for i, v in vectors]
     assert got == {i: plain.best((i, v), scaled, 5) for i, v in scaled if i % 50 == 0}
+    one = whole.where("vec_id = 50")
+    twice = topk.top_k(one.unionByName(one), whole, 5).orderBy("rank").collect()
+    assert [(row.vec_id, row.score) for row in twice] == got[50]
     few = whole.where("vec_id < 3")
     assert topk.top_k(few, few, 5).count() == 6
     assert topk.top_k(few.limit(0), few.limit(0), 5).count() == 0
