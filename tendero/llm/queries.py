@@ -10,14 +10,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm import languages, licenses, mixing, near_copies, packing, pii, quality, topk, toxicity
+from tendero.llm import alignment, languages, licenses, mixing, near_copies, packing, pii, quality, topk, toxicity
 from tendero.llm.common import short_batches
+from tendero.llm.pieces import with_ids, with_text
 from tendero.llm.token_store import read_token_store, write_token_store
 from tendero.llm.tokens import tokenizer_json
 from tendero.session import fresh_folder
 
 STORE_TOKENIZER, STORE_END = "word_bpe_49k.json", 1
 PACK_TOKENIZER, PACK_END = "byte_bpe_50k.json", 0
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,6 +30,11 @@ def _tokenizer(name: str, folder: str | None) -> str:
     return tokenizer_json(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
 
 
+def _piece_model(folder: str | None) -> bytes:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+        return file.read()
+
+
 def token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Write all documents to a token store, read it back, and report each document's ids."""
     short_batches(spark)
@@ -85,3 +92,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices found in every document."""
     return licenses.scan_licenses(_table(spark, folder, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how common their links are."""
+    short_batches(spark)
+    docs = _table(spark, folder, "documents")
+    return alignment.align_documents(docs, _tokenizer(PACK_TOKENIZER, tokenizers), _piece_model(tokenizers))
+
+
+def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document into pieces and decode it again; digests of the ids and the text."""
+    short_batches(spark)
+    model = _piece_model(tokenizers)
+    tokens = with_ids(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    return with_text(tokens, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
