@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm import alignment, languages, licenses, mixing, near_copies, packing, pii, quality, topk, toxicity
-from tendero.llm.common import short_batches
+from tendero.llm import alignment, languages, licenses, mixing, near_copies, packing, pii, quality, topk, toxicity, vector_codes
+from tendero.llm.common import short_batches, stored
 from tendero.llm.pieces import with_ids, with_text
 from tendero.llm.token_store import read_token_store, write_token_store
 from tendero.llm.tokens import tokenizer_json
@@ -111,3 +111,13 @@ def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes for all vectors, with their errors, also summed by label."""
+    vectors = _table(spark, folder, "embeddings")
+    codes, books = vector_codes.vector_codes(vectors, vector="embedding", kept=("label",))
+    codes = stored(codes, "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256"))
