@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tendero.operators import reports, tickets
 from tendero.plans.common import DEFAULT_TZ, store
 from tendero.session import fresh_folder
-from tendero.sources import sinks
+from tendero.sources import sales_store, sinks
 
 BUSINESS_NAME = "Tienda"
 STORE_MESSAGE = "Guarde este recibo para cambios y devoluciones"
@@ -18,7 +18,7 @@ def write_sales_store(spark: SparkSession, root: str, out: str | None = None) ->
     """Write tickets, lines and payments partitioned by month; rerunning replaces them."""
     s = store(spark, root)
     folder = out or fresh_folder(spark, "sales-store")
-    return sinks.write_sales_store(s["tickets"], s["ticket_lines"], s["payment_meta"], folder)
+    return sales_store.write_sales_store(s["tickets"], s["ticket_lines"], s["payment_meta"], folder)
 
 
 def monthly_report_export(spark: SparkSession, root: str, out: str | None = None,

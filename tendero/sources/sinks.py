@@ -1,4 +1,4 @@
-"""Sinks: the month-partitioned sales store, report documents and printable receipts.
+"""Sinks: report documents and printable receipts.
 
 Writes go through Spark's file writers, so they work on any Hadoop-compatible shared
 file system. Placing report documents uses the Hadoop FileSystem API of the session;
@@ -13,57 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tendero.functions.dates import local_month
 from tendero.functions.text import html_escape, money_text
-from tendero.sources.schemas import PAYMENT_META, TICKET_LINES, TICKETS
 
-UNKNOWN_MONTH = "unknown"
-STORE_TABLES = {"tickets": TICKETS, "ticket_lines": TICKET_LINES, "payment_meta": PAYMENT_META}
-
-
-# ---------------------------------------------------------------- sales store
-
-def _with_month(tickets: DataFrame, lines: DataFrame, meta: DataFrame) -> dict[str, DataFrame]:
-    month = local_month(F.col("created_at"), "UTC")
-    heads = tickets.withColumn("month", month)
-    months = tickets.select(F.col("id").alias("_sid"), month.alias("_m")).dropDuplicates(["_sid"])
-
-    def child(df: DataFrame) -> DataFrame:
-        j = df.join(months, df.sale_id == months._sid, "left")
-        return j.withColumn("month", F.coalesce(F.col("_m"), F.lit(UNKNOWN_MONTH))).drop(
-            "_sid", "_m")
-
-    return {"tickets": heads, "ticket_lines": child(lines), "payment_meta": child(meta)}
-
-
-def write_sales_store(tickets: DataFrame, lines: DataFrame, meta: DataFrame, out: str
-                      ) -> DataFrame:
-    """Write the three tables under ``out``, each partitioned by the UTC month of its
-    ticket (``unknown`` for lines or payments whose ticket is missing).
-
-    Rows are gathered by month first, so a month has few files; large months are split
-    over several tasks. Rerunning replaces the folders. Returns table, month, rows as read back from the written files.
-    """
-    spark = tickets.sparkSession
-    counts = None
-    for name, df in _with_month(tickets, lines, meta).items():
-        path = f"{out.rstrip('/')}/{name}"
-        df.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
-        back = read_store_table(spark, out, name, keep_month=True)
-        part = back.groupBy("month").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), "month", "rows")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
-
-
-def read_store_table(spark: SparkSession, out: str, name: str,
-                     keep_month: bool = False) -> DataFrame:
-    """Read one table of a written sales store with its declared schema."""
-    spec = STORE_TABLES[name]
-    schema = T.StructType(spec.schema.fields + [T.StructField("month", T.StringType())])
-    df = spark.read.schema(schema).parquet(f"{out.rstrip('/')}/{name}")
-    cols = spec.schema.fieldNames() + (["month"] if keep_month else [])
-    return df.select(*cols)
 
 
 # ---------------------------------------------------------------- report documents

@@ -227,3 +227,40 @@ class Shop:
             else:
                 outcome[t["id"]] = (False, reason, None)
         return priced, validated, outcome, remaining
+
+    def serve(self, scans: list[tuple], qr_configured: bool = True, order: str = "ts"):
+        """Scans (id, pos_id, product_id, time) and checkouts served one at a time in time order."""
+        remaining = {i: p["stock"] for i, p in self.products.items()}
+        carts: dict[int, dict[int, int]] = defaultdict(lambda: defaultdict(int))
+        found = {}
+        events = [(at, 0, i, (pos, pid)) for i, pos, pid, at in scans]
+        events += [(t[order], 1, t["id"], t) for t in self.tenders()]
+        for _, kind, request, what in sorted(events, key=lambda e: e[:3]):
+            if kind == 0:
+                pos, pid = what
+                if remaining[pid] >= carts[pos][pid] + 1:
+                    carts[pos][pid] += 1
+                continue
+            t, lines = what, {p: n for p, n in sorted(carts[what["pos_id"]].items()) if n}
+            if t["discount_v"] is None or t["cash_v"] is None:
+                reason = "invalid_amount"
+            else:
+                reason = self.admission(t["pos_id"], t["actor_id"])
+                due = max(sum(self.products[p]["price"] * n for p, n in lines.items()) - t["discount_v"], Decimal(0))
+                if reason is None and not lines:
+                    reason = "empty_cart"
+                elif reason is None and any(n > remaining[p] for p, n in lines.items()):
+                    reason = "no_stock"
+                elif reason is None and t["method"] == "CASH":
+                    reason = "insufficient_cash" if t["cash_v"] < due else None
+                elif reason is None and t["method"] == "QR":
+                    reason = "qr_not_configured" if not qr_configured else None if t["confirmed"] else "qr_unconfirmed"
+                elif reason is None and t["method"] != "CARD":
+                    reason = "invalid_method"
+            found[request] = (reason, tuple(lines.items()))
+            if reason is None:
+                for p, n in lines.items():
+                    remaining[p] -= n
+                carts[t["pos_id"]].clear()
+        left = {(pos, p): n for pos, cart in carts.items() for p, n in cart.items() if n}
+        return found, left, remaining

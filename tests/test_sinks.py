@@ -15,7 +15,7 @@ from tendero.plans import checkout as X
 from tendero.plans import inventory as I
 from tendero.plans import masterdata as M
 from tendero.plans import outputs as O
-from tendero.sources import sinks
+from tendero.sources import sales_store, sinks
 from tendero.sources.schemas import PAYMENT_META, TICKET_LINES, TICKETS
 
 UTC = dt.timezone.utc
@@ -42,14 +42,14 @@ def _frames(spark):
 def test_store_round_trip_and_rerun(spark):
     tickets, lines, meta = _frames(spark)
     out = tempfile.mkdtemp(prefix="store-")
-    first = {tuple(r) for r in sinks.write_sales_store(tickets, lines, meta, out).collect()}
+    first = {tuple(r) for r in sales_store.write_sales_store(tickets, lines, meta, out).collect()}
     assert ("ticket_lines", "unknown", 1) in first
     assert ("ticket_lines", "2025-01", 2) in first
     assert ("tickets", "2025-02", 1) in first
-    again = {tuple(r) for r in sinks.write_sales_store(tickets, lines, meta, out).collect()}
+    again = {tuple(r) for r in sales_store.write_sales_store(tickets, lines, meta, out).collect()}
     assert again == first
     for name, df in (("tickets", tickets), ("ticket_lines", lines), ("payment_meta", meta)):
-        back = sinks.read_store_table(spark, out, name)
+        back = sales_store.read_store_table(spark, out, name)
         assert back.schema == df.schema
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
