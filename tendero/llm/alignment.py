@@ -26,9 +26,11 @@ import hashlib
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +41,7 @@ from tendero.llm.kept_words import KeptWords
 from tendero.llm.pieces import SPACE, piece_model
 
 #: Characters after which a block of documents is closed.
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 600_000
 #: Texts longer than this are cut into parts of about this many characters.
 PART_CHARS = 100_000
 #: Fragments joined in one task at each level of the tree.
@@ -189,9 +191,9 @@ class Aligner:
         for at in range(0, len(words), 5000):
             some = words[at : at + 5000]
             a = [one.ids for one in self._a.encode_batch_fast(some, add_special_tokens=False)]
-            b = [np.frombuffer(one, "<i4") for one in self._b.encode_parts(some)]
-            a_counts, b_counts = [len(x) for x in a], [len(x) for x in b]
-            a, b = np.array([i for x in a for i in x], np.int64), np.concatenate(b).astype(np.int64)
+            a_counts = np.fromiter(map(len, a), np.int64, len(a))
+            a = np.fromiter(chain.from_iterable(a), np.int64, a_counts.sum())
+            b, b_stops = self._piece_ids(some)
             tokens = Tokens(a, np.cumsum(self._a_widths[a]), b, np.cumsum(self._b_widths[b]))
             stops = tokens.a_ends[np.cumsum(a_counts) - 1]
             ends = tokens.common_ends()
@@ -200,10 +202,16 @@ class Aligner:
             group_stops = np.searchsorted(ends, stops, "right").tolist()
             link_stops = (np.searchsorted(places, stops, "right") * 8).tolist()
             data, g, k = pairs.tobytes(), 0, 0
-            for n_a, n_b, h, m in zip(a_counts, b_counts, group_stops, link_stops):
-                yield n_a, n_b, h - g, ";".join(texts[g:h]), data[k:m]
+            for n_a, n_b, h, m in zip(a_counts.tolist(), np.diff(b_stops, prepend=0).tolist(), group_stops, link_stops):
+                yield n_a, n_b, h - g, texts[g] if h - g == 1 else ";".join(texts[g:h]), data[k:m]
                 g, k = h, m
 
+    def _piece_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """B's ids of all words, and where each word's end."""
+        parts = [self._b.split(word) if "  " in word else (word,) for word in words]
+        ids, stops = self._b.encode_words(list(chain.from_iterable(parts)))
+        return ids.astype(np.int64), stops[np.cumsum([len(one) for one in parts]) - 1]
+
     def parts(self, text: str, part_chars: int) -> Iterator[tuple[int, int, str, int, str]]:
         """A long text in parts: number, and for each tokenizer the byte where its share starts, and that share."""
         text = " " + text
@@ -262,6 +270,14 @@ def _schema(ddl: str) -> pa.Schema:
     return pa.schema([(name, kind(what)) for name, what in (one.split(" ") for one in ddl.split(", "))])
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
+
+
 def _sums(values: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Sums of the runs of ``values`` that end at ``stops``; an empty run gives 0."""
     total = np.concatenate([[0], np.cumsum(values)])
@@ -273,7 +289,7 @@ def _block(own: Aligner, number: int, doc_ids: list[int | None], cut: list[list[
     words = list(set().union(*cut))
     place = {word: at for at, word in enumerate(words)}
     facts = [known[word] for word in words]
-    flat = np.fromiter((place[word] for one in cut for word in one), np.int32)
+    flat = np.fromiter(map(place.__getitem__, chain.from_iterable(cut)), np.int32)
     word_stops = np.cumsum([len(one) for one in cut], dtype=np.int64)
     links = np.frombuffer(b"".join([one[4] for one in facts]), np.int64)
     link_counts = np.array([len(one[4]) // 8 for one in facts], np.int64)
@@ -282,14 +298,15 @@ def _block(own: Aligner, number: int, doc_ids: list[int | None], cut: list[list[
     uses = np.bincount(flat, minlength=len(words))
     counts = np.bincount(pair_at, np.repeat(uses, link_counts), len(pairs)).astype(np.int64)
     numbers = [np.array([one[k] for one in facts], np.int64)[flat] for k in range(3)] if words else [NO_LONGS] * 3
-    hashes = [hashlib.sha256(";".join([known[w][3] for w in one]).encode()).hexdigest() if one else "" for one in cut]
+    texts = {word: one[3] for word, one in zip(words, facts)}.__getitem__
+    hashes = [hashlib.sha256(";".join(map(texts, one)).encode()).hexdigest() if one else "" for one in cut]
     return {
         "block": [number], "doc_ids": [doc_ids],
         "n_a": [_sums(numbers[0], word_stops)], "n_b": [_sums(numbers[1], word_stops)],
         "n_groups": [_sums(numbers[2], word_stops)],
         "n_links": [_sums(link_counts[flat] if words else NO_LONGS, word_stops)], "hashes": [hashes],
-        "word_stops": [word_stops.tobytes()], "words": [flat.tobytes()], "pair_stops": [pair_stops.tobytes()],
-        "pair_at": [pair_at.astype(np.int32).tobytes()], "times": [None],
+        "word_stops": [_packed(word_stops)], "words": [_packed(flat)], "pair_stops": [_packed(pair_stops)],
+        "pair_at": [_packed(pair_at.astype(np.int32))], "times": [None],
         "pairs": [pairs], "pair_counts": [counts],
     }
 
@@ -309,6 +326,8 @@ def _short_blocks(docs: DataFrame, spec: str, model: bytes) -> DataFrame:
                     number, ids, cut, size = number + 1, [], [], 0
         if ids:
             yield _arrow(_block(own, number, ids, cut), like)
+        own.words.forget()
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(blocks, BLOCKS)
 
@@ -389,10 +408,10 @@ def _long_blocks(docs: DataFrame, spec: str, model: bytes, part_chars: int) -> D
                     "block": [-1 - row["key"]], "doc_ids": [[row["doc_id"]]], "n_a": [[row["n_a"] + a]],
                     "n_b": [[row["n_b"] + b]], "n_groups": [[row["n_groups"] + len(one.groups)]],
                     "n_links": [[int(one.times.sum())]], "hashes": [[hashlib.sha256(text.encode()).hexdigest()]],
-                    "word_stops": [np.array([1]).tobytes()], "words": [np.zeros(1, np.int32).tobytes()],
-                    "pair_stops": [np.array([len(one.pairs)]).tobytes()],
-                    "pair_at": [np.arange(len(one.pairs), dtype=np.int32).tobytes()],
-                    "times": [one.times.tobytes()], "pairs": [one.pairs], "pair_counts": [one.times],
+                    "word_stops": [_packed(np.array([1]))], "words": [_packed(np.zeros(1, np.int32))],
+                    "pair_stops": [_packed(np.array([len(one.pairs)]))],
+                    "pair_at": [_packed(np.arange(len(one.pairs), dtype=np.int32))],
+                    "times": [_packed(one.times)], "pairs": [one.pairs], "pair_counts": [one.times],
                 }, like)
 
     return _long_fragments(docs, spec, model, part_chars).mapInArrow(blocks, BLOCKS)
@@ -432,9 +451,9 @@ def align_documents(docs: DataFrame, spec: str, model: bytes, part_chars: int =
         for batch in batches:
             for at in range(batch.num_rows):
                 row = {name: batch.column(name)[at] for name in batch.schema.names}
-                raw = {c: np.frombuffer(row[c].as_py(), kind) for c, kind in (
+                raw = {c: _unpacked(row[c].as_py(), kind) for c, kind in (
                     ("word_stops", "i8"), ("words", "i4"), ("pair_stops", "i8"), ("pair_at", "i4"))}
-                times = np.frombuffer(row["times"].as_py(), "i8") if row["times"].is_valid else 1
+                times = _unpacked(row["times"].as_py(), "i8") if row["times"].is_valid else 1
                 totals = []
                 for name in ("best", "links"):
                     known = np.array(row[name].as_py() or [], np.int64)

@@ -40,3 +40,7 @@ class KeptWords:
         self._new.update(zip(unseen, self._make(unseen)))
         self._passing = [word for word in unseen if len(word) > LONGEST_KEPT]
         return self._new
+
+    def forget(self) -> None:
+        """Give the memory back; a worker process outlives its tasks."""
+        self._new, self._old, self._passing = {}, {}, []

@@ -31,6 +31,8 @@ from tendero.llm.folds import fetched, held_out, learning_rows
 SAMPLE = 3000
 PLACES = 4096
 KEPT_WORDS = 200_000
+#: Words of a long text that are summed at a time.
+WORDS_AT_ONCE = 100_000
 UNKNOWN = "und"
 
 #: Closely related languages. A language that is in no list is a family of its own.
@@ -96,7 +98,7 @@ class Identifier:
         self.weights = np.array(weights, np.float32).reshape(len(weights), PLACES)
         self.biases = np.array(biases)
         self._known: dict[str, int] = {}
-        self._rows: list[np.ndarray] = []
+        self._rows = np.zeros((KEPT_WORDS + WORDS_AT_ONCE, len(self.pairs) + 1))
 
     def _row(self, word: str) -> np.ndarray:
         places = _places(word)
@@ -117,20 +119,16 @@ class Identifier:
         if not any(letter.isalpha() for word in words for letter in word):
             return UNKNOWN, 0.0
         known = self._known
-        if len(known) > KEPT_WORDS:
-            known.clear()
-            self._rows.clear()
         total = np.zeros(len(self.pairs) + 1)
-        for at in range(0, len(words), 100_000):
-            places = []
-            for word in words[at : at + 100_000]:
-                place = known.get(word)
-                if place is None:
-                    place = known[word] = len(self._rows)
-                    self._rows.append(self._row(word))
-                places.append(place)
-            rows = self._rows
-            total += np.sum([rows[p] for p in places], axis=0)
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at : at + WORDS_AT_ONCE]
+            if len(known) > KEPT_WORDS:
+                known.clear()
+            for word in dict.fromkeys(some):
+                if word not in known:
+                    self._rows[len(known)] = self._row(word)
+                    known[word] = len(known)
+            total += self._rows[[known[word] for word in some]].sum(0)
         margins = dict(zip(self.pairs, total[:-1] / total[-1] + self.biases))
         family, sure = self._choose(list(self.members), margins)
         language, surer = self._choose(self.members[family], margins)
@@ -166,9 +164,11 @@ def language_report(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found = [model.identify(text) if model else (UNKNOWN, 0.0) for text in batch["text"]]
             yield pd.DataFrame(
-                {"doc_id": batch["doc_id"].astype("Int64"), "held_out": batch["held_out"],
+                {"doc_id": batch["doc_id"], "held_out": batch["held_out"],
                  "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]}
             )
 
-    rows = docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), "text")
-    return rows.mapInPandas(identify, "doc_id long, held_out boolean, lang_pred string, score double")
+    # Ids travel as text, since pandas rounds large whole numbers that stand beside a null.
+    rows = docs.select(F.col("doc_id").cast("string"), held_out().alias("held_out"), "text")
+    found = rows.mapInPandas(identify, "doc_id string, held_out boolean, lang_pred string, score double")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))

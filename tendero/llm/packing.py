@@ -30,7 +30,7 @@ OPEN_WINDOWS = 32
 MERGED_TASKS = 16
 
 PIECES = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+    "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, ids binary, task int, closed boolean"
 )
 
@@ -40,7 +40,7 @@ class Piece:
 
     __slots__ = ("doc_id", "start", "ids", "doc_tokens")
 
-    def __init__(self, doc_id: int | None, start: int, ids: np.ndarray, doc_tokens: int):
+    def __init__(self, doc_id: str | None, start: int, ids: np.ndarray, doc_tokens: int):
         self.doc_id, self.start, self.ids, self.doc_tokens = doc_id, start, ids, doc_tokens
 
     def cut(self, at: int) -> tuple["Piece", "Piece"]:
@@ -110,8 +110,7 @@ def _rows(sequences: list[list[Piece]], first: int, task: int, closed: bool) ->
             crc = zlib.crc32(p.ids.astype("<u4").tobytes()) if closed else 0
             rows.append((p.doc_id, p.start, len(p.ids), crc, p.doc_tokens, number, offset, p.ids.tobytes(), task, closed))
             offset += len(p.ids)
-    out = pd.DataFrame(rows, columns=[x.split()[0] for x in PIECES.split(", ")])
-    return out.assign(doc_id=out["doc_id"].astype("Int64"))
+    return pd.DataFrame(rows, columns=[x.split()[0] for x in PIECES.split(", ")])
 
 
 def pack_documents(docs: DataFrame, spec: str, end_id: int, window: int = 1024, open_windows: int = OPEN_WINDOWS) -> DataFrame:
@@ -122,7 +121,8 @@ def pack_documents(docs: DataFrame, spec: str, end_id: int, window: int = 1024,
     ``sequence_id``; ``offset`` in the sequence; ``ids``: little-endian, 2 bytes each if the
     vocabulary allows, else 4. ``spec`` is the tokenizer's JSON text.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    # Ids travel as text, since pandas rounds large whole numbers that stand beside a null.
+    rows = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     dtype = encoder(spec).dtype
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,7 +132,7 @@ def pack_documents(docs: DataFrame, spec: str, end_id: int, window: int = 1024,
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"], own.encode(batch["text"])):
                 ids = np.frombuffer(ids + end, own.dtype)
-                packer.add(Piece(None if pd.isna(doc_id) else int(doc_id), 0, ids, len(ids)))
+                packer.add(Piece(None if pd.isna(doc_id) else doc_id, 0, ids, len(ids)))
                 if len(packer.full) > 2000:
                     yield _rows(packer.full, number, task, True)
                     number, packer.full = number + len(packer.full), []
@@ -145,7 +145,7 @@ def pack_documents(docs: DataFrame, spec: str, end_id: int, window: int = 1024,
         packer, number = Packer(window, open_windows), 1 << 62 | task << 32
         for batch in batches:
             for row in batch.itertuples(index=False):
-                doc_id = None if pd.isna(row.doc_id) else int(row.doc_id)
+                doc_id = None if pd.isna(row.doc_id) else row.doc_id
                 packer.add(Piece(doc_id, row.start, np.frombuffer(row.ids, dtype), row.doc_tokens))
             yield _rows(packer.full, number, task, True)
             number, packer.full = number + len(packer.full), []
@@ -159,4 +159,5 @@ def pack_documents(docs: DataFrame, spec: str, end_id: int, window: int = 1024,
         .sortWithinPartitions("sequence_id", "offset")
         .mapInPandas(merge, PIECES)
     )
-    return first.where("closed").unionByName(stored(merged, "packed-leftovers")).drop("task", "closed")
+    whole = first.where("closed").unionByName(stored(merged, "packed-leftovers")).drop("task", "closed")
+    return whole.withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -196,10 +196,18 @@ class PieceModel:
             while stop < len(words) and (stop == at or size < SLICE_CHARS):
                 size += len(words[stop])
                 stop += 1
-            yield from self._encode_together(words[at:stop])
+            ids, stops = self.encode_words(words[at:stop])
+            data, start = ids.astype("<i4").tobytes(), 0
+            for end in (stops * 4).tolist():
+                yield data[start:end]
+                start = end
             at = stop
 
-    def _encode_together(self, words: list[str]) -> Iterator[bytes]:
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All words' ids one after another, and where each word's end; nothing is kept.
+
+        Words begin with their spaces, and hold no longer run of spaces than a piece can.
+        """
         code = np.frombuffer("".join(words).replace(" ", SPACE).encode("utf-32-le"), "<u4")
         stops = np.cumsum([len(word) for word in words])
         near = self._place_of[code]
@@ -220,11 +228,7 @@ class PieceModel:
             wide, tail = width[owner], (char[owner] >> (6 * behind))
             lead = np.array([0, 0, 0xC0, 0xE0, 0xF0])[wide] | tail
             ids[odd] = self._bytes[np.where(behind == wide - 1, lead, 0x80 | (tail & 0x3F))]
-        ends = np.concatenate([[0], offsets])[np.searchsorted(place, stops)]
-        data, start = ids.astype("<i4").tobytes(), 0
-        for end in (ends * 4).tolist():
-            yield data[start:end]
-            start = end
+        return ids, np.concatenate([[0], offsets])[np.searchsorted(place, stops)]
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers, without an end id."""
@@ -232,13 +236,17 @@ class PieceModel:
         known = self.kept.of(parts)
         return [b"".join([known[word] for word in one]) for one in parts]
 
+    def split(self, part: str) -> list[str]:
+        """A part of a text in words behind their spaces, long runs of spaces cut into pieces."""
+        return self._split.findall(part)
+
     def encode_parts(self, parts: list[str]) -> list[bytes]:
         """As ``encode``, for parts of longer texts, taken as they stand.
 
         Ids of such parts are those of the whole text if it was cut at places that
         ``safe_cut`` gives, or before spaces that follow another character.
         """
-        words = [self._split.findall(part) for part in parts]
+        words = [self.split(part) for part in parts]
         known = self.kept.of(words)
         return [b"".join([known[word] for word in one]) for one in words]
 

@@ -127,6 +127,8 @@ def write_token_store(docs: DataFrame, spec: str, folder: str, end_id: int) -> N
     (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
+        # As text, since pandas rounds large whole numbers that stand beside a null.
+        .select(F.col("doc_id").cast("string"), "text")
         .mapInPandas(blocks, BLOCKS)
         .write.parquet(f"{folder}/blocks")
     )
@@ -183,7 +185,8 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: list[int] | None
             inside |= (F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id)
         blocks = blocks.where(inside)
     return (
-        blocks.mapInPandas(documents, DOCUMENTS)
+        blocks.withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
+        .mapInPandas(documents, DOCUMENTS)
         .join(starts, "shard")
         .select("doc_id", (F.col("first") + F.col("shard_start")).alias("start"), "n_tokens", "ids")
     )

@@ -10,14 +10,12 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words kept per worker, and the longest word worth keeping. Together they bound the memory.
-KEPT_WORDS = 250_000
-LONGEST_KEPT = 60
+from tendero.llm.kept_words import KeptWords
 
 _ODD_SPACE = re.compile(r" \s")
 _SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -28,11 +26,9 @@ class WordCachedEncoder:
 
     def __init__(self, spec: str):
         self._tokenizer = Tokenizer.from_str(spec)
-        # A special token's name inside a text is ordinary text, not a control token.
-        self._tokenizer.encode_special_tokens = True
         self.id_bytes = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.dtype = np.dtype(f"<u{self.id_bytes}")
-        self._known: dict[str, bytes] = {}
+        self._words = KeptWords(self._encode_new)
 
     def _parts(self, text: str) -> list[str]:
         if _ODD_SPACE.search(text):
@@ -43,19 +39,13 @@ class WordCachedEncoder:
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text, without any special tokens added."""
         parts = [self._parts(text) for text in texts]
-        known = self._known
-        if len(known) > KEPT_WORDS:
-            known.clear()
-        new = list({part for one in parts for part in one if part not in known})
-        passing = {}
-        for at in range(0, len(new), 5000):
-            some = new[at : at + 5000]
-            for part, got in zip(some, self._tokenizer.encode_batch(some, add_special_tokens=False)):
-                target = known if len(part) <= LONGEST_KEPT else passing
-                target[part] = np.asarray(got.ids, self.dtype).tobytes()
-        if passing:
-            return [b"".join([known[p] if p in known else passing[p] for p in one]) for one in parts]
-        return [b"".join([known[p] for p in one]) for one in parts]
+        known = self._words.of(parts)
+        return [b"".join([known[part] for part in one]) for one in parts]
+
+    def _encode_new(self, words: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(words), 5000):
+            for got in self._tokenizer.encode_batch_fast(words[at : at + 5000], add_special_tokens=False):
+                yield np.asarray(got.ids, self.dtype).tobytes()
 
 
 @functools.lru_cache(maxsize=2)

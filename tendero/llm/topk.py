@@ -27,14 +27,21 @@ BINS = 512
 FOUND = "query_id long, vec_id long, score long"
 
 
+#: Products of 1,024 components up to this size still add up to less than 2^63.
+LARGEST = float(1 << 26)
+
+
 def whole_vectors(rows: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id, vector``: components as ``floor(scale * x)``; unusable rows are left out."""
+    """``vec_id, vector``: components as ``floor(scale * x)``; unusable rows are left out.
+
+    Components beyond ``LARGEST`` in size count as that, so that no score exceeds a long.
+    """
     x = F.transform("embedding", lambda v: v.cast("double"))
     bad = F.exists("v", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     return (
         rows.select("vec_id", x.alias("v"))
         .where(F.col("vec_id").isNotNull() & F.col("v").isNotNull() & ~F.coalesce(bad, F.lit(False)))
-        .select("vec_id", F.transform("v", lambda v: F.floor(v * scale).cast("long")).alias("vector"))
+        .select("vec_id", F.transform("v", lambda v: F.floor(F.least(F.greatest(v * scale, F.lit(-LARGEST)), F.lit(LARGEST))).cast("long")).alias("vector"))
     )
 
 
@@ -116,7 +123,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     n_blocks = -(-total // QUERY_BLOCK)
     # Blocks by hash may exceed the size somewhat; each is cut again below.
     number = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, n_blocks)))
-    longest = vectors.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()[0] or 0.0
+    longest = vectors.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))).first()[0] or 0.0
     parts = []
     for at in range(n_blocks):
         rows = queries.where(number == at).orderBy("vec_id").collect()

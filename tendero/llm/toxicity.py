@@ -22,7 +22,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,7 +141,11 @@ def fit_toxicity(examples: Iterable[tuple[str | None, int]]) -> FactorizationMac
     if not 0 < toxic < len(label):
         return None
     share, n = toxic / len(label), len(label)
-    count, bad, total, bad_total, squares = np.zeros((5, PLACES))
+    # Only places that occur have a column in the sums.
+    used = np.unique(np.concatenate(places))
+    places = [np.searchsorted(used, own) for own in places]
+    words.clear()
+    count, bad, total, bad_total, squares = np.zeros((5, len(used)))
     for own, part, is_toxic in zip(places, shares, labels):
         count[own] += 1
         total[own] += part
@@ -158,8 +162,8 @@ def fit_toxicity(examples: Iterable[tuple[str | None, int]]) -> FactorizationMac
     differs = np.maximum(by_texts, difference(bad_total[often], total[often], squares[often]))
     chosen = often[np.lexsort((often, -differs))][: min(MOST_TERMS, int((differs >= LEAST_DIFFERENCE).sum()))]
     usual = total[chosen] / count[chosen]
-    model = FactorizationMachine(chosen.tolist(), usual.tolist(), float(np.log(share / (1 - share))))
-    column = np.full(PLACES, -1)
+    model = FactorizationMachine(used[chosen].tolist(), usual.tolist(), float(np.log(share / (1 - share))))
+    column = np.full(len(used), -1)
     column[chosen] = np.arange(len(chosen))
     texts = []
     for own, part in zip(places, shares):
@@ -186,12 +190,12 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine | None) -> DataF
     if model is None:
         return out
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            odds = model.scores([model.columns(text or "") for text in batch["text"]])
-            yield batch.assign(toxicity=1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+            odds = model.scores([model.columns(text or "") for text in batch.column("text").to_pylist()])
+            yield batch.append_column("toxicity", pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))), pa.float64()))
 
-    return docs.select(*kept.names).mapInPandas(score, out.schema)
+    return docs.select(*kept.names).mapInArrow(score, out.schema)
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:

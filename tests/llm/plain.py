@@ -16,7 +16,6 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 def token_ids(path: str, texts: list[str | None], end_id: int) -> list[np.ndarray]:
     """Ids of each text, straight from the tokenizer, with the end id."""
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     found = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [np.array([*x.ids, end_id], "<u4") for x in found]
 
