@@ -16,36 +16,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tendero.operators import checkout, inventory, tills
 from tendero.session import cut_lineage
-from tendero.streaming.sources import BATCH_COL
+from tendero.streaming.sources import BATCH_COL, finished_batches
 
 STATE_TABLES = ("products", "cart_items", "sales", "sale_lines", "payment_meta", "movements",
                 "movement_items", "outcome")
 
 
-def _batches(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(f"{BATCH_COL}=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
 def _version(spark: SparkSession, out: str, table: str, before: int) -> DataFrame | None:
-    older = [b for b in _batches(spark, f"{out}/{table}") if b < before]
+    older = [b for b in finished_batches(spark, f"{out}/{table}") if b < before]
     if not older:
         return None
     return spark.read.parquet(f"{out}/{table}/{BATCH_COL}={older[-1]}")
 
 
 def _all_before(spark: SparkSession, out: str, table: str, before: int) -> DataFrame | None:
-    if not any(b < before for b in _batches(spark, f"{out}/{table}")):
+    if not any(b < before for b in finished_batches(spark, f"{out}/{table}")):
         return None
     rows = spark.read.parquet(f"{out}/{table}")
     return rows.filter(F.col(BATCH_COL) < before).drop(BATCH_COL)
