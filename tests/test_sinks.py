@@ -7,8 +7,10 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from tendero.operators import quality
 from tendero.operators import tickets as T
 from tendero.operators.sequence import dense_numbers
 from tendero.plans import checkout as X
@@ -54,6 +56,38 @@ def test_store_round_trip_and_rerun(spark):
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
+def test_adding_sales_rewrites_only_their_months(spark):
+    tickets, lines, meta = _frames(spark)
+    out = tempfile.mkdtemp(prefix="store-")
+    older, newer = tickets.filter("id = 1"), tickets.filter("id = 2")
+    sales_store.write_sales_store(older, lines, meta, out)
+    parts = sorted(os.listdir(f"{out}/tickets/month=2025-01"))
+    earlier = {name: sales_store.read_store_table(spark, out, name) for name in sales_store.STORE_TABLES}
+    # A made-up line of the new ticket, twice.
+    new_lines = lines.limit(1).withColumn("sale_id", F.lit(2).cast("long"))
+    new_lines = new_lines.unionByName(new_lines)
+
+    found = {tuple(r) for r in sales_store.add_sales(newer, new_lines, meta.limit(0), out).collect()}
+    assert found == {("tickets", "2025-01", 1, 0), ("tickets", "2025-02", 0, 1), ("ticket_lines", "2025-01", 2, 0),
+                     ("ticket_lines", "2025-02", 0, 2), ("ticket_lines", "unknown", 1, 0), ("payment_meta", "2025-01", 1, 0)}
+    assert sorted(os.listdir(f"{out}/tickets/month=2025-01")) == parts
+    whole = {"tickets": tickets, "ticket_lines": lines.unionByName(new_lines), "payment_meta": meta}
+    for name, df in whole.items():
+        assert quality.row_differences(sales_store.read_store_table(spark, out, name), df).isEmpty()
+    assert earlier["tickets"].count() == 1  # a reader that began before goes on with what it found
+    again = {tuple(r)[:2] + (r.rows_added,) for r in sales_store.add_sales(newer, new_lines, meta.limit(0), out).collect()}
+    assert {added for *_, added in again} == {0} and len(again) == len(found)
+
+    # An addition that was overtaken by another changes nothing.
+    months = sales_store.listed_months(spark, out)
+    with pytest.raises(RuntimeError):
+        sales_store.put_list(spark, out, {}, after=0)
+    assert sales_store.listed_months(spark, out) == months
+    # Writing everything anew replaces what was added as well.
+    sales_store.write_sales_store(older, lines, meta, out)
+    assert sales_store.read_store_table(spark, out, "tickets").count() == 1
+
+
 def test_report_documents_escaped(spark):
     summary = spark.createDataFrame(
         [("2025-01", 1, Decimal("4.00"), Decimal("4.00"), Decimal("2.00000"))],
