@@ -6,8 +6,9 @@ import datetime as dt
 
 import pytest
 
-from tendero.operators import cleaning, masterdata
+from tendero.operators import cleaning, masterdata, sequential
 from tendero.plans import masterdata as M
+from tendero.session import cut_lineage
 from tendero.sources.schemas import STAFF
 from tests.replay import distinct_by, rows
 from tests.test_quality import clean_one
@@ -112,3 +113,23 @@ def test_update_users_chain(spark):
         4: ("c@x.test", "empleado", True, None),
         5: ("e@x.test", "empleado", False, "missing_field"),
     }
+
+
+def test_many_claims_to_one_key_need_few_passes(spark, monkeypatch):
+    """Two products ask for one barcode in turn: the first keeps it until it takes another."""
+    stored = []
+
+    def counted(df):
+        stored.append(df)
+        return cut_lineage(df)
+
+    monkeypatch.setattr(sequential, "cut_lineage", counted)
+    opening = spark.createDataFrame([(1, "a"), (2, "b")], "ent bigint, key string")
+    asked = [(seq, 1 + seq % 2, "wanted", True) for seq in range(1, 41)]
+    asked += [(41, 2, "free", True), (42, 1, "wanted", False), (43, 1, "wanted", True), (44, 2, "wanted", True)]
+    requests = spark.createDataFrame(asked, "seq bigint, ent bigint, key string, eligible boolean")
+    found = {r.seq: r.dup for r in sequential.claim_keys(opening, requests).collect()}
+    expected = {seq: seq % 2 == 0 for seq in range(1, 41)} | {41: False, 42: False, 43: False, 44: True}
+    # The request with seq 1 is the second product's; it leaves the barcode with seq 41.
+    assert found == {seq: expected[seq] for seq, *_ in asked}
+    assert len(stored) <= 8
