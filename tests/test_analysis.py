@@ -10,6 +10,7 @@ from decimal import Decimal
 
 import pytest
 
+from tendero.operators import analysis
 from tendero.operators.duplicates import duplicate_pairs
 from tendero.plans import analysis as A
 from tests.conftest import data_root
@@ -31,6 +32,22 @@ def test_job_matches_sql(spark, folder, job, sql):
     assert_same(job(spark, root), root, sql)
 
 
+def test_sales_by_catalog_deals_lines_over_tasks(spark, monkeypatch):
+    """A longer history means more tasks, not larger ones; a ticket counts once for each entry."""
+    monkeypatch.setattr(analysis, "LINES_PER_TASK", 2)
+    tickets = spark.sql("SELECT id, 'PAID' AS status, TIMESTAMP '2025-03-01 10:00:00' AS created_at FROM range(1, 3)")
+    lines = spark.createDataFrame([(1, 7), (1, 8), (1, 7), (2, 8), (2, 9)], "sale_id long, product_id long").selectExpr(
+        "*", "2.000BD AS qty", "3.00BD AS price_snap", "1.00BD AS cost_snap")
+    products = spark.createDataFrame([(7, 1, 1, None), (8, 1, 2, 5)], "id long, category_id long, brand_id long, supplier_id long")
+    entries = spark.createDataFrame([(1, "one"), (2, "two")], "id long, name string")
+    found = analysis.sales_by_catalog(tickets, lines, products, entries, entries, entries)
+    assert "hashpartitioning(sale_id" in found._jdf.queryExecution().toString()
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+    assert {tuple(r)[1:6] for r in found.collect() if r.month == "2025-03"} == {
+        ("category", 1, "one", 2, Decimal(8)), ("category", None, None, 1, Decimal(2)), ("brand", 1, "one", 1, Decimal(4)),
+        ("brand", 2, "two", 2, Decimal(4)), ("brand", None, None, 1, Decimal(2)), ("supplier", None, None, 2, Decimal(10))}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_profit_drivers(spark, folder):
     root = os.path.join(data_root(), folder)
