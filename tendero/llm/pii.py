@@ -95,17 +95,34 @@ def _text_key(text: Column) -> Column:
     return F.md5(text)
 
 
+def _passages(texts: DataFrame) -> DataFrame:
+    """``key, term, passage``: the longer words of each text and a hash of the words around them."""
+    around = F.transform("words", lambda word, i: F.struct(
+        word.alias("term"),
+        F.when(F.length(word) >= SHORTEST, F.xxhash64(
+            F.slice("words", F.greatest(i + 1 - AROUND, F.lit(1)), F.least(i, F.lit(AROUND)) + 1 + AROUND)
+        )).alias("passage"),
+    ))
+    return (
+        texts.select("key", F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)).alias("words"))
+        .select("key", F.explode(around).alias("x"))
+        .select("key", "x.term", "x.passage")
+        .where(F.col("passage").isNotNull())
+    )
+
+
 def telling_terms(found: DataFrame) -> DataFrame:
     """Texts with words that give a found value away: ``key, terms, removed``.
 
     ``found`` has ``text`` and ``formal``. ``key`` is the text's hash; ``terms`` are the words to
     hide in it, in lower case, ``removed`` those of them that nearly determine the value.
     """
+    keyed = found.withColumn("key", _text_key(F.col("text")))
+    showing = stored(keyed.where(F.size("formal") > 0).select("key", "text", "formal"), "pii-showing")
     near = (
-        found.where(F.size("formal") > 0)
-        .select("text", F.explode("formal").alias("x"))
+        showing.select("key", "text", F.explode("formal").alias("x"))
         .select(
-            _text_key(F.col("text")).alias("key"),
+            "key",
             F.xxhash64(F.lower("x.value")).alias("entity"),
             F.substring(F.col("text"), F.greatest(F.lit(1), F.col("x.start") - REACH + 1), F.least(F.lit(REACH), F.col("x.start"))).alias("left"),
             F.substring(F.col("text"), F.col("x.end") + 1, F.lit(REACH)).alias("right"),
@@ -124,38 +141,24 @@ def telling_terms(found: DataFrame) -> DataFrame:
             ))).alias("term"),
         )
         .where((F.length("term") >= SHORTEST) & ~F.rlike("term", F.lit("^[0-9]+$")))
+        .distinct()
     )
-    near = stored(near.distinct(), "pii-near")
-    # Merging copies only lowers these counts.
-    often = near.groupBy("entity", "term").agg(F.count("*").alias("n")).where(F.col("n") >= SIGHTINGS)
-    often = stored(often.select("entity", "term"), "pii-often")
-    terms = often.select("term").distinct()
+    passage = F.min("passage").alias("passage")
+    near = near.join(_passages(showing).groupBy("key", "term").agg(passage), ["key", "term"])
+    near = stored(near.select("entity", "term", "passage").distinct(), "pii-near")
+    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("seen")).where(F.col("seen") >= SIGHTINGS)
+    pairs = stored(pairs, "pii-pairs")
 
-    # In which texts the suspects stand, and among which words; only they leave the scan.
-    around = F.transform("words", lambda word, i: F.struct(
-        word.alias("term"),
-        F.when(F.length(word) >= SHORTEST, F.xxhash64(
-            F.slice("words", F.greatest(i + 1 - AROUND, F.lit(1)), F.least(i, F.lit(AROUND)) + 1 + AROUND)
-        )).alias("passage"),
-    ))
-    hits = (
-        found.select(_text_key(F.col("text")).alias("key"), F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)).alias("words"))
-        .select("key", F.explode(around).alias("x"))
-        .select("key", "x.term", "x.passage")
-        .where(F.col("passage").isNotNull())
-        .join(terms, "term")
-        .groupBy("key", "term")
-        .agg(F.min("passage").alias("passage"))
+    # An everyday word stands near many values, so it is ruled out before all texts are searched:
+    # it can't be in fewer passages than those near any value.
+    least = near.groupBy("term").agg(F.count_distinct("passage").alias("least_texts"))
+    terms = (
+        pairs.groupBy("term").agg(F.max("seen").alias("seen")).join(least, "term")
+        .where(F.col("seen") >= GENERALISE * F.col("least_texts"))
+        .select("term")
     )
+    hits = _passages(keyed).join(stored(terms, "pii-suspects"), "term").groupBy("key", "term").agg(passage)
     hits = stored(hits, "pii-hits")
-    pairs = (
-        near.join(often, ["entity", "term"])
-        .join(hits, ["key", "term"])
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("passage").alias("seen"))
-        .where(F.col("seen") >= SIGHTINGS)
-    )
-    pairs = stored(pairs, "pii-pairs")
     texts = found.agg(F.count("*").alias("texts"))
     sums = pairs.groupBy("entity").agg(F.max("seen").alias("entity_texts"))
     flagged = (

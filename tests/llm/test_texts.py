@@ -138,6 +138,21 @@ def test_names_beside_the_same_words_are_hidden(spark):
     assert all("quibbleton" in text for text in clean[50:100])
 
 
+def test_everyday_words_are_not_searched_in_all_texts(spark, tmp_path):
+    # Made-up people and addresses: "smithson" stands near one address only, "wrote" near all of them.
+    other = [f"number{i} calls{i} then wrote from{i} person{i}@mail.example.org about{i} things{i} again" for i in range(300)]
+    one = [f"hello{i} there{i} smithson wrote from{i} j.s@mail.example.org about{i} things{i} again" for i in range(6)]
+    docs = spark.createDataFrame(list(enumerate(other + one)), "doc_id long, text string")
+    usual = spark.conf.get("spark.tendero.output.dir")
+    spark.conf.set("spark.tendero.output.dir", str(tmp_path))
+    try:
+        clean = [row.text for row in pii.remove_personal_data(docs).orderBy("doc_id").collect()]
+    finally:
+        spark.conf.set("spark.tendero.output.dir", usual)
+    assert all("smithson" not in text and "wrote" in text for text in clean[300:])
+    assert {row.term for row in spark.read.parquet(f"{tmp_path}/pii-hits-*").collect()} == {"smithson"}
+
+
 def test_licenses_are_found_where_they_stand(spark):
     notice = licenses.NOTICES["MIT-text"]
     altered = notice.replace("copy of", "copie of")
